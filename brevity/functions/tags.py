@@ -34,5 +34,5 @@ def time_unit(ts: Column | str, seconds: int) -> Column:
 
 def unit_start(unit: Column | str, seconds: int) -> Column:
     """Timestamp at which interval number ``unit`` of length ``seconds`` starts."""
-    u = F.col(unit) if isinstance(unit, str) else unit
+    u = (F.col(unit) if isinstance(unit, str) else unit).cast("long")
     return F.timestamp_micros(u * F.lit(seconds * 1_000_000))

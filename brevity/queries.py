@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brevity.operators import filters, trends
+from brevity.functions import tokens
+from brevity import session as sess
+from brevity.functions.hashing import bucket_counts
+from brevity.operators import collector, corpus, filters, logs, trends
+from brevity.plans import points, topics
 from brevity.sources import tables
 
 # --------------------------------------------------------------------------- trends
@@ -94,4 +98,316 @@ def language_filter(spark: SparkSession, folder: str, lang: str = "en") -> DataF
     return filters.language_filter(tables.posts(spark, folder), lang)
 
 
+
+
+# --------------------------------------------------------------------------- logs and collector
+
+
+def substring_line_counts(spark: SparkSession, folder: str, substrings: tuple[str, ...] = ("a", "b")) -> DataFrame:
+    """Log lines containing each substring: ``(substring, n_lines)``."""
+    return logs.substring_line_counts(tables.log_lines(spark, folder), list(substrings))
+
+
+def collector_batch_manifest(spark: SparkSession, folder: str, quota: int = collector.QUOTA) -> DataFrame:
+    """English posts per 3 s arrival batch with running totals, up to the quota batch."""
+    return collector.batch_manifest(tables.posts(spark, folder), quota)
+
+
+def collected_english_posts(spark: SparkSession, folder: str, quota: int = collector.QUOTA) -> DataFrame:
+    """Rows the collector archives, computed over the whole table: ``(batch_id, post_id, text)``."""
+    return collector.archived_rows(tables.posts(spark, folder), quota)
+
+
+def archived_lines(spark: SparkSession, folder: str, quota: int = collector.QUOTA) -> DataFrame:
+    """The collector's text archive as lines: ``(batch_id, line)``."""
+    return collector.archive_lines(collector.archived_rows(tables.posts(spark, folder), quota))
+
+
+# --------------------------------------------------------------------------- corpus
+
+
+def relabel_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw snippet lines rewritten as ``label:words``: ``(line_no, source_file, value)``."""
+    return corpus.relabel(tables.snippet_lines(spark, folder)).select("line_no", "source_file", "value")
+
+
+def parse_labeled_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid labelled lines: ``(line_no, label, text)``."""
+    return corpus.parse_labeled(tables.topic_lines(spark, folder))
+
+
+def rejected_labeled_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined labelled lines with the reason: ``(line_no, value, reason)``."""
+    return corpus.reject_labeled(tables.topic_lines(spark, folder))
+
+
+def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The split of every valid line: ``(line_no, split)``."""
+    return corpus.assign_split(corpus.parse_labeled(tables.topic_lines(spark, folder))).select("line_no", "split")
+
+
+def split_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per split and label: ``(split, label, n)``."""
+    return corpus.split_row_counts(corpus.parse_labeled(tables.topic_lines(spark, folder)))
+
+
+# --------------------------------------------------------------------------- post text
+
+
+def _post_tokens(spark: SparkSession, folder: str, expr) -> DataFrame:
+    return tables.posts(spark, folder).select("post_id", expr.alias("tokens"))
+
+
+def split_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every post split at single spaces: ``(post_id, tokens)``."""
+    return _post_tokens(spark, folder, tokens.split_tokens("text"))
+
+
+def expand_slang(spark: SparkSession, folder: str) -> DataFrame:
+    """Post tokens with slang terms replaced by their words: ``(post_id, tokens)``."""
+    lex = tokens.slang_map(tables.slang_terms(spark, folder))
+    return _post_tokens(spark, folder, tokens.expand_slang(tokens.split_tokens("text"), lex))
+
+
+def remove_stopwords(spark: SparkSession, folder: str) -> DataFrame:
+    """Expanded post tokens without stop words: ``(post_id, tokens)``."""
+    lex = tokens.slang_map(tables.slang_terms(spark, folder))
+    stops = tokens.stop_words(tables.stop_terms(spark, folder))
+    return _post_tokens(spark, folder, tokens.tokenize("text", lex, stops))
+
+
+def whitespace_tokenize(spark: SparkSession, folder: str) -> DataFrame:
+    """Lower-cased posts split at every white-space character: ``(post_id, tokens)``."""
+    return _post_tokens(spark, folder, tokens.whitespace_tokenize("text"))
+
+
+def regex_tokenize(spark: SparkSession, folder: str) -> DataFrame:
+    """Lower-cased runs of ASCII word characters per post: ``(post_id, tokens)``."""
+    return _post_tokens(spark, folder, tokens.regex_tokenize("text"))
+
+
+# --------------------------------------------------------------------------- topic classification
+
+
+def _featurizer(spark: SparkSession, folder: str, stem: bool, hash_name: str = "java") -> topics.Featurizer:
+    return topics.Featurizer.from_tables(
+        tables.slang_terms(spark, folder), tables.stop_terms(spark, folder), stem=stem, hash_name=hash_name
+    )
+
+
+def _corpus(spark: SparkSession, folder: str, stem: bool, hash_name: str = "java") -> DataFrame:
+    return topics.featurized_corpus(tables.topic_lines(spark, folder), _featurizer(spark, folder, stem, hash_name))
+
+
+def tokenize_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Training tokens of every valid labelled line: ``(line_no, label, tokens)``."""
+    feat = _featurizer(spark, folder, stem=False)
+    lines = topics.labelled_lines(tables.topic_lines(spark, folder))
+    return lines.select("line_no", "label", feat.tokens(F.col("text")).alias("tokens"))
+
+
+def stem_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Stemmed training tokens of every valid labelled line: ``(line_no, label, tokens)``."""
+    feat = _featurizer(spark, folder, stem=True)
+    lines = topics.labelled_lines(tables.topic_lines(spark, folder))
+    return lines.select("line_no", "label", feat.tokens(F.col("text")).alias("tokens"))
+
+
+def _hashed_long(spark: SparkSession, folder: str, hash_name: str) -> DataFrame:
+    feat = _featurizer(spark, folder, stem=False, hash_name=hash_name)
+    lines = topics.labelled_lines(tables.topic_lines(spark, folder))
+    with_buckets = lines.withColumn("buckets", feat.buckets(feat.tokens(F.col("text"))))
+    return topics.term_frequencies(with_buckets)
+
+
+def hashing_tf(spark: SparkSession, folder: str) -> DataFrame:
+    """Term counts per line and bucket under the 31-multiplier hash: ``(line_no, bucket, tf)``."""
+    return _hashed_long(spark, folder, "java").select("line_no", "bucket", "tf")
+
+
+def hashing_tf_murmur3(spark: SparkSession, folder: str) -> DataFrame:
+    """Term counts per line and bucket under MurmurHash3: ``(line_no, bucket, tf)``."""
+    return _hashed_long(spark, folder, "murmur3").select("line_no", "bucket", "tf")
+
+
+def idf_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Training-only document frequencies and idf weights: ``(bucket, df, idf)``."""
+    featurized = _corpus(spark, folder, stem=False)
+    model = topics.fit_idf(featurized.where(F.col("split") == "train"))
+    return topics.idf_rows(spark, model)
+
+
+def tfidf(spark: SparkSession, folder: str) -> DataFrame:
+    """TF-IDF weights of every valid line: ``(line_no, split, label, bucket, weight)``."""
+    featurized = _corpus(spark, folder, stem=False)
+    model = topics.fit_idf(featurized.where(F.col("split") == "train"))
+    return topics.tfidf_long(topics.term_frequencies(featurized), topics.idf_rows(spark, model))
+
+
+def hashed_points_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four valid lines with their hashed term counts: ``(line_no, label, buckets, counts)``."""
+    feat = _featurizer(spark, folder, stem=False)
+    first = topics.labelled_lines(tables.topic_lines(spark, folder)).orderBy("line_no").limit(4)
+    tf = bucket_counts(feat.buckets(feat.tokens(F.col("text"))))
+    return first.select(
+        "line_no",
+        "label",
+        F.transform(tf, lambda e: e["bucket"]).alias("buckets"),
+        F.transform(tf, lambda e: e["tf"]).alias("counts"),
+    )
+
+
+def export_tfidf_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the TF-IDF training set as LIBSVM text and returns it read back: ``(label, indices, weights)``."""
+    featurized = _corpus(spark, folder, stem=False)
+    train = featurized.where(F.col("split") == "train")
+    model = topics.fit_idf(train)
+    out = sess.scratch_dir(spark, "tfidf-training-set")
+    points.write_libsvm(model.transform(train), out)
+    back = points.read_libsvm(spark, out, topics.NUM_BUCKETS)
+    return back.select("label", F.col("indices"), F.col("values").alias("weights"))
+
+
+def _nb(spark: SparkSession, folder: str, stem: bool):
+    featurized = _corpus(spark, folder, stem=stem)
+    model = topics.fit_topic_model(featurized, _featurizer(spark, folder, stem))
+    return featurized, model
+
+
+def nb_train(spark: SparkSession, folder: str) -> DataFrame:
+    """Naive Bayes priors and log probabilities per class and bucket: ``(label, bucket, prior, theta)``."""
+    _, model = _nb(spark, folder, stem=False)
+    return topics.nb_parameters(spark, model)
+
+
+def _nb_scored(spark: SparkSession, folder: str, stem: bool) -> DataFrame:
+    featurized, model = _nb(spark, folder, stem)
+    return model.score(featurized).select("line_no", "split", "label", "prediction")
+
+
+def nb_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """Naive Bayes topic of every valid line: ``(line_no, split, label, prediction)``."""
+    return _nb_scored(spark, folder, stem=False)
+
+
+def nb_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Training and test accuracy of naive Bayes: ``(split, n, correct, accuracy)``."""
+    return topics.accuracy_by_split(_nb_scored(spark, folder, stem=False))
+
+
+def nb_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Test lines by true label and prediction: ``(label, prediction, n)``."""
+    return topics.confusion_matrix(_nb_scored(spark, folder, stem=False))
+
+
+def nb_class_precision(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-topic precision on the test lines: ``(label, tp, fp, precision)``."""
+    return topics.class_precision(_nb_scored(spark, folder, stem=False))
+
+
+def topic_model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Test-line predictions of a naive Bayes model saved and loaded back: ``(line_no, prediction)``."""
+    featurized, model = _nb(spark, folder, stem=False)
+    path = sess.scratch_dir(spark, "topic-model")
+    model.save(spark, path)
+    loaded = topics.TopicModel.load(spark, path, tables.slang_terms(spark, folder), tables.stop_terms(spark, folder))
+    test = featurized.where(F.col("split") == "test")
+    return loaded.score(test).select("line_no", "prediction")
+
+
+def classify_topics_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole topic job with stemming and naive Bayes: ``(split, n, correct, accuracy)``."""
+    return topics.accuracy_by_split(_nb_scored(spark, folder, stem=True))
+
+
+def _lr(spark: SparkSession, folder: str):
+    featurized = _corpus(spark, folder, stem=True)
+    model = topics.fit_topic_model(featurized, _featurizer(spark, folder, True), kind="logistic")
+    return featurized, model
+
+
+def classify_topics_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic job with logistic regression: ``(split, n, correct, precision)``."""
+    featurized, model = _lr(spark, folder)
+    return topics.accuracy_by_split(model.score(featurized), metric="precision")
+
+
+def logreg_train(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-zero coefficients of the logistic model: ``(class, bucket, coefficient)``."""
+    _, model = _lr(spark, folder)
+    return topics.lr_coefficients(spark, model)
+
+
+def logreg_classify(spark: SparkSession, folder: str) -> DataFrame:
+    """Logistic regression topic of every valid line: ``(line_no, split, label, prediction)``."""
+    featurized, model = _lr(spark, folder)
+    return model.score(featurized).select("line_no", "split", "label", "prediction")
+
+
+def logreg_model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Test predictions before and after saving the logistic model: ``(line_no, prediction, prediction_before)``."""
+    featurized, model = _lr(spark, folder)
+    test = featurized.where(F.col("split") == "test")
+    before = model.score(test).select("line_no", F.col("prediction").alias("prediction_before"))
+    path = sess.scratch_dir(spark, "logistic-model")
+    model.save(spark, path)
+    loaded = topics.TopicModel.load(spark, path, tables.slang_terms(spark, folder), tables.stop_terms(spark, folder))
+    after = loaded.score(test).select("line_no", "prediction")
+    return after.join(before, "line_no")
+
+
+def classify_raw_snippets(spark: SparkSession, folder: str) -> DataFrame:
+    """Relabel the raw training file, write it as text, then run the naive Bayes job on it."""
+    raw = tables.snippet_lines(spark, folder).where(F.col("source_file") == "train.txt")
+    relabelled = corpus.relabel(raw)
+    out = sess.scratch_dir(spark, "relabelled-snippets")
+    corpus.write_lines(relabelled, out, partition_by="source_file")
+    feat = _featurizer(spark, folder, stem=True)
+    featurized = topics.featurized_corpus(relabelled.select("line_no", "value"), feat)
+    model = topics.fit_topic_model(featurized, feat)
+    return topics.accuracy_by_split(model.score(featurized))
+
+
+# --------------------------------------------------------------------------- points and forests
+
+
+def libsvm_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """LIBSVM point lines as sparse entries: ``(point_id, label, indices, vals)``."""
+    return points.parse_libsvm(tables.feature_points(spark, folder))
+
+
+def vector_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Category index of every value of the features with at most 4 values: ``(feature, value, category)``."""
+    pts = points.with_dense_features(points.parse_libsvm(tables.feature_points(spark, folder)))
+    return points.category_rows(spark, points.fit_indexer(pts))
+
+
+def forest_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Forest predictions for the held-out points: ``(point_id, label, prediction)``."""
+    _, _, scored = points.forest_job(tables.feature_points(spark, folder))
+    return scored.select("point_id", "label", "prediction")
+
+
+def forest_rmse(spark: SparkSession, folder: str) -> DataFrame:
+    """Test RMSE of the forest against the label deviation: ``(n_test, rmse, label_sd)``."""
+    _, _, scored = points.forest_job(tables.feature_points(spark, folder))
+    return points.rmse_summary(scored)
+
+
+def forest_describe(spark: SparkSession, folder: str) -> DataFrame:
+    """The learned trees, one row each: ``(tree, depth, nodes, leaves, features)``."""
+    model, _, _ = points.forest_job(tables.feature_points(spark, folder))
+    return points.describe_forest(spark, model.stages[-1])
+
+
+def text_forest_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """A 50-tree forest regressing the topic code on TF-IDF vectors: ``(line_no, label, prediction)``."""
+    featurized = _corpus(spark, folder, stem=True)
+    train = featurized.where(F.col("split") == "train")
+    idf = topics.fit_idf(train)
+    model = points.fit_forest(idf.transform(train), None, num_trees=50, max_depth=10, max_bins=32)
+    test = idf.transform(featurized.where(F.col("split") == "test"))
+    return model.transform(test).select("line_no", "label", "prediction")
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F"}]
