@@ -93,3 +93,11 @@ def whitespace_tokenize(text: Column | str) -> Column:
 def regex_tokenize(text: Column | str) -> Column:
     """Lower-case, then the maximal runs of ASCII letters, digits and underscore."""
     return F.regexp_extract_all(F.lower(_c(text)), F.lit("[A-Za-z0-9_]+"), 0)
+
+
+# Reference SQL (DuckDB) for the single-space split of posts, over a view ``posts``.
+SPLIT_TOKENS_SQL = """
+SELECT post_id,
+       CASE WHEN text = '' THEN [''] WHEN rtrim(text) = '' THEN []::VARCHAR[] ELSE string_split(rtrim(text), ' ') END AS tokens
+FROM posts
+"""

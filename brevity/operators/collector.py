@@ -80,3 +80,22 @@ def archive_lines(rows: DataFrame) -> DataFrame:
     pieces = F.split(F.concat(F.col("text"), F.lit("\n")), "\r\n|\n|\r", -1)
     lines = F.slice(pieces, 1, F.size(pieces) - 1)
     return rows.select("batch_id", F.explode(lines).alias("line"))
+
+
+# Reference SQL (DuckDB) for the collector with the default quota, over a view ``posts``.
+_BATCHES_SQL = """
+WITH b AS (
+  SELECT epoch_us(received_at) // 3000000 AS batch_id, count(*) AS n_posts FROM posts WHERE lang = 'en' GROUP BY 1
+),
+t AS (SELECT batch_id, n_posts, sum(n_posts) OVER (ORDER BY batch_id) AS running_total FROM b),
+kept AS (SELECT * FROM t WHERE running_total - n_posts <= 10000)"""
+
+COLLECTOR_BATCH_MANIFEST_SQL = _BATCHES_SQL + """
+SELECT batch_id, to_timestamp(batch_id * 3) AS batch_start, n_posts, CAST(running_total AS BIGINT) AS running_total
+FROM kept
+"""
+
+COLLECT_ENGLISH_POSTS_SQL = _BATCHES_SQL + """
+SELECT epoch_us(received_at) // 3000000 AS batch_id, post_id, text FROM posts
+WHERE lang = 'en' AND epoch_us(received_at) // 3000000 <= (SELECT max(batch_id) FROM kept)
+"""

@@ -124,3 +124,47 @@ def write_lines(df: DataFrame, path: str, partition_by: str | None = None, num_f
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.text(path)
+
+
+# Reference SQL (DuckDB) for the corpus queries, over views ``snippet_lines`` and ``topic_lines``.
+RELABEL_CORPUS_SQL = """
+SELECT line_no, source_file,
+       string_split(value, ' ')[-1] || ':' || left(value, length(value) - length(string_split(value, ' ')[-1])) AS value
+FROM snippet_lines
+"""
+
+_FIELDS_SQL = """
+WITH f AS (
+  SELECT line_no, value, split_part(value, ':', 1) AS label_field,
+         CASE WHEN strpos(value, ':') > 0 THEN substr(value, strpos(value, ':') + 1) END AS rest
+  FROM topic_lines
+),
+g AS (
+  SELECT *, CAST(list_position(['business', 'computers', 'culture-arts-entertainment', 'education-science',
+                                'engineering', 'health', 'politics-society', 'sports'], lower(label_field)) AS DOUBLE) AS label
+  FROM f
+)"""
+
+PARSE_LABELED_LINES_SQL = _FIELDS_SQL + """
+SELECT line_no, label, split_part(rest, ':', 1) AS text FROM g
+WHERE label IS NOT NULL AND regexp_matches(rest, '[^:]')
+"""
+
+REJECTED_LABELED_LINES_SQL = _FIELDS_SQL + """
+SELECT line_no, value, CASE WHEN label IS NULL THEN 'unknown_topic' ELSE 'no_text' END AS reason FROM g
+WHERE label IS NULL OR rest IS NULL OR NOT regexp_matches(rest, '[^:]')
+"""
+
+TRAIN_TEST_SPLIT_SQL = PARSE_LABELED_LINES_SQL.replace(
+    "SELECT line_no, label, split_part(rest, ':', 1) AS text FROM g",
+    "SELECT line_no, CASE WHEN substr(md5(CAST(line_no AS VARCHAR)), 1, 4) < 'b333' THEN 'train' ELSE 'test' END AS split FROM g",
+)
+
+SPLIT_ROW_COUNTS_SQL = (
+    "SELECT split, label, count(*) AS n FROM ("
+    + PARSE_LABELED_LINES_SQL.replace(
+        "SELECT line_no, label, split_part(rest, ':', 1) AS text FROM g",
+        "SELECT label, CASE WHEN substr(md5(CAST(line_no AS VARCHAR)), 1, 4) < 'b333' THEN 'train' ELSE 'test' END AS split FROM g",
+    )
+    + ") GROUP BY split, label"
+)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Words of a post for phrase matching: maximal runs of Unicode letters and
@@ -62,6 +62,26 @@ def _join_match(posts: DataFrame, phrases: DataFrame) -> DataFrame:
     return keyed.join(met, "_row").drop("_row")
 
 
+def phrase_match_column(phrases: DataFrame) -> Column:
+    """A boolean column: the row matches at least one tracked phrase (read once, here).
+
+    Used as a stream filter; with no phrases at all every row passes.
+    """
+    parsed = [(int(r["phrase_id"]), list(r["words"])) for r in phrase_words(phrases).limit(LITERAL_PHRASE_LIMIT + 1).collect()]
+    if not parsed:
+        return F.lit(True)
+    if len(parsed) > LITERAL_PHRASE_LIMIT:
+        raise ValueError("too many tracked phrases for a stream filter; match them with keyword_filter in batch")
+    words = post_words()
+    cond = F.lit(False)
+    for _, ws in parsed:
+        one = F.lit(True)
+        for w in ws:
+            one = one & F.array_contains(words, F.lit(w))
+        cond = cond | one
+    return cond
+
+
 def match_phrases(posts: DataFrame, phrases: DataFrame) -> DataFrame:
     """Delivered rows matching at least one tracked phrase, with ``matched`` phrase ids.
 
@@ -90,3 +110,9 @@ def language_filter(posts: DataFrame, lang: str = "en") -> DataFrame:
     scan (``PushedFilters: EqualTo(lang, en)``) and nulls never match.
     """
     return posts.where(F.col("lang") == F.lit(lang)).select("post_id", "text")
+
+
+# Reference SQL (DuckDB) for the language filter, over a view ``posts``.
+LANGUAGE_FILTER_SQL = """
+SELECT post_id, text FROM posts WHERE lang = 'en'
+"""

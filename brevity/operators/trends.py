@@ -200,3 +200,103 @@ def late_limited_panes(
         .groupBy("pane", "tag", first_j.cast("int").alias("first_j"))
         .agg(F.count(F.lit(1)).alias("c"))
     )
+
+
+# Reference SQL (DuckDB) for the trending queries, over a view ``posts``.
+_OCCURRENCES_SQL = """
+WITH occ AS (
+  SELECT post_id, received_at, created_at, piece AS tag
+  FROM (SELECT post_id, received_at, created_at, unnest(string_split(text, ' ')) AS piece FROM posts)
+  WHERE starts_with(piece, '#')
+)"""
+
+EXTRACT_HASHTAGS_SQL = """
+SELECT post_id, CAST(i - 1 AS INTEGER) AS pos, piece AS tag
+FROM (SELECT post_id, unnest(string_split(text, ' ')) AS piece,
+             unnest(range(1, len(string_split(text, ' ')) + 1)) AS i FROM posts)
+WHERE starts_with(piece, '#')
+"""
+
+TAG_TOTALS_SQL = _OCCURRENCES_SQL + """
+SELECT tag, count(*) AS n, count(DISTINCT post_id) AS n_posts FROM occ GROUP BY tag
+"""
+
+_SLIDING_SQL = _OCCURRENCES_SQL + """,
+counts AS (
+  SELECT to_timestamp((epoch_us(received_at) // 8000000 + j) * 8) AS window_end, tag, count(*) AS n
+  FROM occ CROSS JOIN range(1, 76) AS r(j)
+  GROUP BY ALL
+)"""
+
+SLIDING_TAG_COUNTS_SQL = _SLIDING_SQL + """
+SELECT window_end, tag, n FROM counts
+"""
+
+DISTINCT_TAGS_PER_WINDOW_SQL = _SLIDING_SQL + """
+SELECT window_end, count(*) AS n_tags, CAST(sum(n) AS BIGINT) AS n_occurrences FROM counts GROUP BY window_end
+"""
+
+RANK_TAGS_SQL = _SLIDING_SQL + """
+SELECT window_end, tag, n, CAST(row_number() OVER (PARTITION BY window_end ORDER BY n DESC, tag) AS INTEGER) AS rank
+FROM counts
+"""
+
+TRENDING_TOP_K_SQL = _SLIDING_SQL + """
+SELECT window_end, rank, tag, n FROM (
+  SELECT window_end, tag, n, CAST(row_number() OVER (PARTITION BY window_end ORDER BY n DESC, tag) AS INTEGER) AS rank
+  FROM counts) WHERE rank <= 10
+"""
+
+_BOARDS_SQL = _SLIDING_SQL + """,
+boards AS (
+  SELECT window_end, rank, tag, n, total FROM (
+    SELECT window_end, tag, n,
+           CAST(row_number() OVER (PARTITION BY window_end ORDER BY n DESC, tag) AS INTEGER) AS rank,
+           count(*) OVER (PARTITION BY window_end) AS total
+    FROM counts) WHERE rank <= 10
+)"""
+
+TRENDING_HASHTAGS_SQL = _BOARDS_SQL + """
+SELECT window_end, rank, tag, n, total FROM boards
+"""
+
+TREND_REPORT_SQL = _BOARDS_SQL + """
+SELECT window_end, 0 AS line_no, printf('Popular topics in last 600 seconds (%d total):', total) AS line
+FROM boards WHERE rank = 1
+UNION ALL
+SELECT window_end, rank AS line_no, printf('%s (%d tweets)', tag, n) AS line FROM boards
+"""
+
+MULTI_HORIZON_TRENDS_SQL = _OCCURRENCES_SQL + """,
+counts AS (
+  SELECT h.horizon_s, to_timestamp((epoch_us(received_at) // 2000000 + j) * 2) AS window_end, tag, count(*) AS n
+  FROM occ CROSS JOIN (VALUES (60), (10)) AS h(horizon_s) CROSS JOIN range(1, 31) AS r(j)
+  WHERE j <= h.horizon_s / 2
+  GROUP BY ALL
+)
+SELECT CAST(horizon_s AS INTEGER) AS horizon_s, window_end, rank, tag, n, total FROM (
+  SELECT horizon_s, window_end, tag, n,
+         CAST(row_number() OVER (PARTITION BY horizon_s, window_end ORDER BY n DESC, tag) AS INTEGER) AS rank,
+         count(*) OVER (PARTITION BY horizon_s, window_end) AS total
+  FROM counts) WHERE rank <= 10
+"""
+
+_EVENT_TIME_SQL = _OCCURRENCES_SQL + """,
+counts AS (
+  SELECT to_timestamp((epoch_us(created_at) // 8000000 + j) * 8) AS window_end, tag, count(*) AS n
+  FROM occ CROSS JOIN range(1, 76) AS r(j)
+  WHERE epoch_us(received_at) < (epoch_us(created_at) // 8000000 + j) * 8000000 + 600000000
+  GROUP BY ALL
+)"""
+
+EVENT_TIME_TAG_COUNTS_SQL = _EVENT_TIME_SQL + """
+SELECT window_end, tag, n FROM counts
+"""
+
+EVENT_TIME_TRENDING_TOP_K_SQL = _EVENT_TIME_SQL + """
+SELECT window_end, rank, tag, n, total FROM (
+  SELECT window_end, tag, n,
+         CAST(row_number() OVER (PARTITION BY window_end ORDER BY n DESC, tag) AS INTEGER) AS rank,
+         count(*) OVER (PARTITION BY window_end) AS total
+  FROM counts) WHERE rank <= 10
+"""

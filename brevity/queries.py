@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from brevity.functions import tokens
 from brevity import session as sess
 from brevity.functions.hashing import bucket_counts
-from brevity.operators import collector, corpus, filters, logs, trends
+from brevity.operators import collector, corpus, filters, logs, sketches, trends
 from brevity.plans import points, topics
+from brevity.streaming import collector as stream_collector
+from brevity.streaming import feed, ingest, scoring, trending
 from brevity.sources import tables
 
 # --------------------------------------------------------------------------- trends
@@ -85,6 +87,21 @@ def event_time_trending_top_k(spark: SparkSession, folder: str) -> DataFrame:
     return trends.leaderboards(trends.windows_from_panes(panes))
 
 
+def heavy_hitter_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Tags with at least 0.1 % of all occurrences: ``(tag, n_est)``."""
+    return sketches.heavy_hitters(tables.posts(spark, folder))
+
+
+def approx_distinct_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of distinct tags per window: ``(window_end, n_tags_est)``."""
+    return sketches.approx_distinct_tags(tables.posts(spark, folder))
+
+
+def approx_trending_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 10 per window from bounded per-pane summaries: ``(window_end, rank, tag, n_est)``."""
+    return sketches.approx_top_k(tables.posts(spark, folder))
+
+
 # --------------------------------------------------------------------------- filters
 
 
@@ -410,4 +427,86 @@ def text_forest_regression(spark: SparkSession, folder: str) -> DataFrame:
     return model.transform(test).select("line_no", "label", "prediction")
 
 
+# --------------------------------------------------------------------------- streams
+
+
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.post_stream(spark, tables.table_path(folder, "posts"))
+
+
+def _leaderboard_job(spark: SparkSession, folder: str, name: str, **kw) -> DataFrame:
+    job = trending.LeaderboardStream(spark, sess.scratch_dir(spark, name), **kw)
+    job.run(_feed(spark, folder))
+    job.finish()
+    return job.results()
+
+
+def trending_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """The streaming trending job: final 600 s arrival-window leaderboards, ``(window_end, rank, tag, n, total)``."""
+    out = _leaderboard_job(spark, folder, "trending", write_report=True)
+    return out.select("window_end", "rank", "tag", "n", "total")
+
+
+def multi_horizon_trends_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The two-horizon trending job on a stream: ``(horizon_s, window_end, rank, tag, n, total)``."""
+    out = _leaderboard_job(spark, folder, "multi-horizon", horizons=(60, 10), slide_seconds=2)
+    return out.select("horizon_s", "window_end", "rank", "tag", "n", "total")
+
+
+def tracked_trending_hashtags_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The trending job restricted to rows matching tracked phrases, on a stream."""
+    phrases = tables.track_phrases(spark, folder)
+    matched = filters.phrase_match_column(phrases)
+    out = _leaderboard_job(spark, folder, "tracked-trending", row_filter=matched)
+    return out.select("window_end", "rank", "tag", "n", "total")
+
+
+def event_time_tag_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Posting-time window counts with 10 minutes of lateness, from the feed read as a stream."""
+    out = _leaderboard_job(
+        spark, folder, "event-time-counts", time_col="created_at", lateness_seconds=600, output="counts"
+    )
+    return out.select("window_end", "tag", "n")
+
+
+def event_time_trending_top_k_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Posting-time top 10 per window with 10 minutes of lateness, from the feed read as a stream."""
+    out = _leaderboard_job(spark, folder, "event-time-top", time_col="created_at", lateness_seconds=600)
+    return out.select("window_end", "rank", "tag", "n", "total")
+
+
+def collect_english_posts(spark: SparkSession, folder: str, quota: int = collector.QUOTA) -> DataFrame:
+    """The collector job on a stream; returns the archived rows ``(batch_id, post_id, text)``."""
+    job = stream_collector.CollectorStream(spark, sess.scratch_dir(spark, "collector"), quota=quota)
+    job.run(_feed(spark, folder))
+    return job.archived_rows()
+
+
+def archived_lines_stream(spark: SparkSession, folder: str, quota: int = collector.QUOTA) -> DataFrame:
+    """The collector's text archive read back from disk: ``(batch_id, line)``."""
+    job = stream_collector.CollectorStream(spark, sess.scratch_dir(spark, "collector"), quota=quota)
+    job.run(_feed(spark, folder))
+    return job.archived_lines()
+
+
+def post_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered row appended to a table partitioned by arrival date."""
+    root = sess.scratch_dir(spark, "ingest")
+    ingest.ingest_posts(spark, _feed(spark, folder), root)
+    cols = ["post_id", "user_id", "created_at", "received_at", "lang", "text", "arrival_date"]
+    return ingest.ingested(spark, root).select(*cols)
+
+
+def score_post_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the stemmed naive Bayes topic model, save it, then score English posts from the feed stream."""
+    featurized, model = _nb(spark, folder, stem=True)
+    model_path = sess.scratch_dir(spark, "topic-model")
+    model.save(spark, model_path)
+    root = sess.scratch_dir(spark, "scored-posts")
+    scoring.score_stream(
+        spark, model_path, tables.slang_terms(spark, folder), tables.stop_terms(spark, folder), _feed(spark, folder), root
+    )
+    return spark.read.parquet(f"{root}/table").select("post_id", "topic_id", "topic")
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F"}]
