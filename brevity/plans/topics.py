@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brevity import session as sess
-from brevity.functions.hashing import bucket_counts, java_bucket, murmur3_bucket
+from brevity.functions.hashing import bucket_counts, java_bucket_arrays, murmur3_bucket
 from brevity.functions.stemmer import stem_tokens
 from brevity.functions.tokens import slang_map, stop_words, tokenize
 from brevity.functions.vectors import vector_parts
@@ -69,8 +69,9 @@ class Featurizer:
         return stem_tokens(toks) if self.stem else toks
 
     def buckets(self, tokens: Column) -> Column:
-        bucket = java_bucket if self.hash_name == "java" else murmur3_bucket
-        return F.transform(tokens, lambda t: bucket(t, self.num_buckets))
+        if self.hash_name == "java":
+            return java_bucket_arrays(tokens, self.num_buckets)
+        return F.transform(tokens, lambda t: murmur3_bucket(t, self.num_buckets))
 
     def vectorizer(self, input_col: str = "bucket_terms", output_col: str = "tf_vec") -> CountVectorizerModel:
         """Term counts as sparse vectors over the fixed vocabulary of bucket ids."""

@@ -112,3 +112,17 @@ def test_archive_lines_split_like_a_text_reader(spark):
     df = spark.createDataFrame(rows, "batch_id long, post_id long, text string")
     got = sorted((r.batch_id, r.line) for r in collector.archive_lines(df).collect())
     assert got == sorted([(1, "a"), (1, "b"), (1, ""), (2, "x"), (2, "y"), (2, "end"), (2, "")])
+
+
+def test_batched_java_buckets_equal_the_expression(spark, sf001):
+    from brevity.sources import tables
+
+    # Odd terms made up for the test, plus every token of the small corpus.
+    extra = spark.createDataFrame([(["", "é", "\U0001F600", "x\U0001F600y", "polygenelubricants"],), ([],)], "t array<string>")
+    corpus_tokens = tables.topic_lines(spark, sf001).select(tokens.split_tokens("value").alias("t"))
+    df = extra.unionByName(corpus_tokens)
+    got = df.select(
+        hashing.java_bucket_arrays("t").alias("a"),
+        F.transform("t", lambda w: hashing.java_bucket(w)).alias("b"),
+    )
+    assert got.where(F.col("a") != F.col("b")).count() == 0
