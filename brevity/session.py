@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "brevity") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "brevity", checkpoint_dir: str | None = None
+) -> SparkSession:
     """A session with the settings the jobs are written for.
 
     AQE coalesces small shuffles and splits skewed join partitions at run
     time; the session time zone is pinned to UTC so that calendar dates are
-    stable. On a cluster pass the master from spark-submit instead.
+    stable. ``checkpoint_dir`` is the shared folder for streaming state and
+    intermediate tables. On a cluster pass the master from spark-submit instead.
     """
-    return (
+    builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -25,24 +27,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster this setting points at storage every executor can reach.
-    Only when it is unset (a laptop or a unit test) a private folder is made
-    and registered, so that later calls in the same session agree.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir``, which every executor can reach."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="brevity-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        raise ValueError(
+            "spark.checkpoint.dir is not set: start the session with it naming a folder that the driver and all "
+            "executors share (build_session(checkpoint_dir=...) in a local run)"
+        )
     return root.rstrip("/")
 
 
@@ -99,3 +97,15 @@ def write_text_file(spark: SparkSession, path: str, content: str) -> None:
         out.write(bytearray(content.encode("utf-8")))
     finally:
         out.close()
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a new folder under the checkpoint root and read it back.
+
+    The result has no lineage to recompute when executors are lost, and its
+    size is known to the planner.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -28,9 +28,9 @@ def data_root() -> str:
 def spark():
     from brevity.session import build_session
 
-    session = build_session("local[4]", shuffle_partitions=8, app="brevity-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="brevity-tests-"))
+    session = build_session(
+        "local[4]", shuffle_partitions=8, app="brevity-tests", checkpoint_dir=tempfile.mkdtemp(prefix="brevity-tests-")
+    )
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
