@@ -6,12 +6,13 @@ the slots, and coordinate ``k`` is the least rank after a shift by ``k``. A shin
 reads one short stretch of a table. Documents whose signatures agree in a band are
 candidates.
 
-Within a bucket not all pairs are compared. One document, the hub, is compared with
-all others on full sets. Let a member differ from the hub in the shingles D. If it is
-not similar to the hub, then any document similar to it shares a shingle of D, by which
-that document differs from the hub too. So members that share such a shingle form
-smaller buckets, with hubs of their own, until nothing is left to compare. Copies with
-edits of their own share none, so large families end after a few comparisons each.
+Small buckets are compared pair by pair, larger ones are divided. Take the shingles that more than half of its
+members have, the consensus C, and let a member have q fewer and a more than C. Two members
+that deviate from C in different shingles are similar, at threshold t, just if their sums of
+q + t * a are together at most (1 - t) * |C|. All such pairs are thus connected through the
+member with the least sum. Any other similar pair shares a shingle in which both deviate, so
+members that do form a smaller bucket. At most half of the members deviate in any shingle, so
+buckets halve at each step, and copies with edits of their own leave them at once.
 
 Shingles are compared by 64-bit hashes.
 
@@ -30,7 +31,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brevity.llm.components import connected_components
@@ -42,6 +43,8 @@ SLOTS = 1 << 20
 SEED = 20
 PIECE = 1 << 21
 BROADCAST_IDS = 2_000_000
+#: Buckets up to this size are compared pair by pair, larger ones are divided.
+OUTRIGHT = 32
 
 _BASE = 0x9E3779B97F4A7C15
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -204,56 +207,130 @@ def _sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     return wanted.mapInArrow(full, "id long, shingles array<long>").dropDuplicates(["id"])
 
 
-def _hub_pairs(buckets: DataFrame, degrees: DataFrame) -> DataFrame:
-    """Each bucket's hub, its member that shares most buckets, with the other members."""
-    hubs = (
-        buckets.join(degrees, "id")
-        .groupBy("bucket")
-        .agg(F.max(F.struct("degree", (-F.col("id")).alias("least"))).alias("best"))
-        .select("bucket", (-F.col("best.least")).alias("hub"))
-    )
-    return buckets.join(hubs, "bucket").where("id != hub").select("hub", "id").distinct()
+def _hubs(buckets: DataFrame, degrees: DataFrame) -> DataFrame:
+    """For each bucket the member that shares most buckets with others."""
+    best = F.max(F.struct("degree", (-F.col("id")).alias("least"))).alias("best")
+    return buckets.join(degrees, "id").groupBy("bucket").agg(best).select("bucket", (-F.col("best.least")).alias("hub"))
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Add whether a pair is similar, and the shingles by which a later search can find the member.
+    """Compare members with their hubs on full sets: are they similar, and in which shingles do they differ."""
+    hub = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("theirs"))
+    more, less = F.array_except("shingles", "theirs"), F.array_except("theirs", "shingles")
+    both = pairs.join(sets, "id").join(hub, "hub").select(
+        "hub", "id", F.size("shingles").alias("size"), F.size("theirs").alias("hub_size"), more.alias("more"), less.alias("less")
+    )
+    common, union = F.col("size") - F.size("more"), F.col("hub_size") + F.size("more")
+    return both.withColumn("similar", common * 100 >= union * percent)
+
+
+def _divide(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links through the member nearest to each bucket's consensus, and the smaller buckets that are left.
 
-    Two similar sets differ in at most ``share`` shingles, so of those by which each
-    differs from the hub, one of the first ``share + 1`` in hash order is common to both.
+    ``members`` has each bucket's members but for the hub, compared with it. The consensus is
+    described by the shingles in which it differs from the hub (``turned``).
     """
-    hub = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("theirs"))
-    both = pairs.join(sets, "id").join(hub, "hub")
-    common = F.size(F.array_intersect("shingles", "theirs"))
-    union = F.size("shingles") + F.size("theirs") - F.col("common")
-    share = F.floor(F.size("shingles") * (100 - percent) / percent).cast("int")
-    differs = F.sort_array(F.concat(F.array_except("shingles", "theirs"), F.array_except("theirs", "shingles")))
-    return both.withColumn("common", common).select(
-        "hub", "id", (F.col("common") * 100 >= union * percent).alias("similar"), F.slice(differs, 1, share + 1).alias("differs")
+    crowd = members.groupBy("bucket").agg((F.count(F.lit(1)) + 1).alias("n"), F.min("similar").alias("done"))
+    left = members.join(crowd.where("n > 2 and not done").drop("done"), "bucket")
+
+    def signed(column: str, added: bool) -> Column:
+        return F.transform(column, lambda x: F.struct(x.alias("shingle"), F.lit(added).alias("added")))
+
+    deviating = left.select("bucket", "id", "n", F.explode(F.concat(signed("more", True), signed("less", False))).alias("d"))
+    deviating = deviating.select("bucket", "id", "n", "d.*")
+    turned = stage(
+        deviating.groupBy("bucket", "shingle", "added").agg(F.count(F.lit(1)).alias("k"), F.first("n").alias("n"))
+        .where("2 * k > n").select("bucket", "shingle", "added"),
+        "near-turned",
     )
+    marked = deviating.join(turned.select("bucket", "shingle", F.lit(True).alias("turned")), ["bucket", "shingle"], "left")
+    marked = stage(marked.select("bucket", "id", "shingle", "added", F.coalesce("turned", F.lit(False)).alias("turned")), "near-marked")
 
+    def total(condition: str) -> Column:
+        return F.coalesce(F.count_if(F.expr(condition)), F.lit(0))
 
-def similar_links(docs: DataFrame, sketches: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect all similar documents among those in ``sketches``, one per distinct set."""
+    everyone = left.select("bucket", "id", "size", "hub_size").unionByName(
+        left.select("bucket", F.col("hub").alias("id"), F.col("hub_size").alias("size"), "hub_size").distinct()
+    )
+    own = marked.groupBy("bucket", "id").agg(
+        total("added and not turned").alias("more"), total("not added and not turned").alias("less"),
+        total("added and turned").alias("more_turned"), total("not added and turned").alias("less_turned"),
+    )
+    shift = turned.groupBy("bucket").agg(total("added").alias("gained"), total("not added").alias("lost"))
+    known = everyone.join(own, ["bucket", "id"], "left").join(shift, "bucket", "left").na.fill(0)
+    weighed = known.select(
+        "bucket", "id", "size",
+        (100 * (F.col("less") + F.col("gained") - F.col("more_turned"))
+         + percent * (F.col("more") + F.col("lost") - F.col("less_turned"))).alias("weight"),
+        ((100 - percent) * (F.col("hub_size") + F.col("gained") - F.col("lost"))).alias("limit"),
+    )
+    nearest = weighed.groupBy("bucket").agg(F.min(F.struct("weight", "id")).alias("centre"))
+    central = stage(
+        weighed.join(nearest, "bucket").select(
+            "bucket", "id", "size", F.col("centre.id").alias("centre"),
+            ((F.col("id") == F.col("centre.id")) | (F.col("weight") + F.col("centre.weight") <= F.col("limit"))).alias("near"),
+        ),
+        "near-central",
+    )
+    links = central.where("near and id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b"))
+
+    # Members that lack a turned shingle agree with the hub and so deviate from the consensus.
+    lacking = central.select("bucket", "id").join(turned.select("bucket", "shingle"), "bucket").join(
+        marked.where("turned"), ["bucket", "id", "shingle"], "left_anti"
+    )
+    deviations = marked.where("not turned").select("bucket", "id", "shingle").unionByName(lacking.select("bucket", "id", "shingle"))
+    # Similar sets differ in few shingles. A member with more deviations of its own is similar to none,
+    # and two that share a deviation share one of their first few in hash order.
+    few = F.floor(F.col("size") * (100 - percent) / percent)
+    holders = deviations.groupBy("bucket", "shingle").agg(F.count(F.lit(1)).alias("holders"))
+    member = Window.partitionBy("bucket", "id")
+    first = stage(
+        deviations.join(holders, ["bucket", "shingle"])
+        .join(central, ["bucket", "id"])
+        .withColumn("alone", F.count_if(F.col("holders") == 1).over(member))
+        .withColumn("place", F.row_number().over(member.orderBy("shingle")))
+        .where((F.col("alone") <= few) & (F.col("place") <= few + 1) & (F.col("holders") > 1))
+        .select("bucket", "id", "shingle", "near"),
+        "near-first",
+    )
+    shared = first.groupBy("bucket", "shingle").agg(
+        F.count(F.lit(1)).alias("n"), F.min("near").alias("done"),
+        F.xxhash64(F.count(F.lit(1)), F.bit_xor(F.xxhash64("id")), F.bit_xor(F.xxhash64("id", F.lit(SEED)))).alias("part"),
+    ).where("n > 1 and not done")
+    parts = first.select("bucket", "shingle", "id").join(shared, ["bucket", "shingle"])
+    return links, stage(parts.select(F.col("part").alias("bucket"), "id").distinct(), "near-buckets")
+
+
+def similar_groups(docs: DataFrame, sketches: DataFrame, words: int, percent: int) -> DataFrame:
+    """Groups (``node``, ``component``) of similar documents among those in ``sketches``, one per distinct set."""
     entries = sketches.select(F.col("doc_id").alias("id"), F.explode("keys").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    buckets = stage(entries.join(shared, "bucket"), "near-buckets")
-    degrees = stage(buckets.groupBy("id").agg(F.sum("members").alias("degree")), "near-degrees")
+    banded = stage(entries.join(shared, "bucket"), "near-buckets")
+    degrees = stage(banded.groupBy("id").agg(F.sum("members").alias("degree")), "near-degrees")
     sets = stage(_sets(docs, degrees.select(F.col("id").alias("doc_id")), words), "near-sets")
-    links = None
+    # Buckets of several bands with the same hub are one.
+    buckets = stage(
+        banded.join(_hubs(banded, degrees), "bucket").select(F.col("hub").alias("bucket"), "id").distinct(), "near-buckets"
+    )
+    groups = degrees.select(F.col("id").alias("node"), F.col("id").alias("component"))
     while not buckets.isEmpty():
-        compared = stage(_compare(_hub_pairs(buckets, degrees), sets, percent), "near-pairs")
-        found = compared.where("similar").select(F.col("hub").alias("a"), F.col("id").alias("b"))
-        links = found if links is None else links.unionByName(found)
-        # Only hubs with a member that is not similar have anything left to compare.
-        partial = compared.where("not similar").select("hub").distinct()
-        open_members = compared.join(partial, "hub", "left_semi").select(
-            "id", "similar", F.explode("differs").alias("shingle"), F.xxhash64("hub", "shingle").alias("bucket")
-        )
-        again = open_members.groupBy("bucket").agg(
-            F.count(F.lit(1)).alias("members"), F.min("similar").alias("all_similar")
-        ).where("members > 1 and not all_similar")
-        buckets = stage(open_members.join(again, "bucket").select("bucket", "id"), "near-buckets")
-    return links if links is not None else degrees.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+        crowd = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"))
+        few = buckets.join(crowd.where(F.col("members") <= OUTRIGHT).select("bucket"), "bucket", "left_semi")
+        many = stage(buckets.join(crowd.where(F.col("members") > OUTRIGHT).select("bucket"), "bucket", "left_semi"), "near-many")
+        outright = few.join(few.select("bucket", F.col("id").alias("hub")), "bucket").where("hub < id").select("hub", "id")
+        pairs = many.join(_hubs(many, degrees), "bucket").where("id != hub")
+        compared = stage(_compare(pairs.select("hub", "id").distinct(), sets, percent), "near-pairs")
+        found = stage(_compare(outright.distinct(), sets, percent).where("similar").select("hub", "id"), "near-found")
+        links = found.unionByName(compared.where("similar").select("hub", "id")).toDF("a", "b")
+        if many.isEmpty():
+            return connected_components(groups.toDF("a", "b").unionByName(links))
+        through, parts = _divide(pairs.join(compared, ["hub", "id"]), percent)
+        groups = connected_components(groups.toDF("a", "b").unionByName(links).unionByName(through))
+        # A bucket within one group has nothing left to connect.
+        placed = parts.join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id"))
+        split = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+        buckets = stage(parts.join(split.select("bucket"), "bucket", "left_semi"), "near-buckets")
+    return groups
 
 
 def find_near_copies(
@@ -274,7 +351,7 @@ def find_near_copies(
         .select(*own_set, "least.*"),
         "near-distinct",
     )
-    groups = connected_components(similar_links(texts, distinct, words, percent))
+    groups = similar_groups(texts, distinct, words, percent)
     labels = stage(
         distinct.join(groups, F.col("doc_id") == F.col("node"), "left").select(
             *own_set, F.coalesce("component", "doc_id").alias("component")
