@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,76 +12,43 @@ from pyspark.sql import functions as F
 # 'train-delay' gives 'train' and 'delay'.
 POST_WORD_PATTERN = r"[\p{L}\p{Nd}]+"
 
-# Tracked phrases are a handful of feed parameters. Up to this many are
-# matched with one literal expression per phrase; larger sets use a join.
-LITERAL_PHRASE_LIMIT = 200
+PHRASES_TYPE = "array<struct<phrase_id:int,words:array<string>>>"
 
 
-def post_words(text_col: str = "text"):
-    """Distinct lower-cased words of a text, as an array."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(POST_WORD_PATTERN), 0))
+def post_words(text: Column | str = "text") -> Column:
+    """Distinct words of a text, lower-cased once they are cut out, as an array."""
+    words = F.regexp_extract_all(F.col(text) if isinstance(text, str) else text, F.lit(POST_WORD_PATTERN), 0)
+    return F.array_distinct(F.transform(words, F.lower))
 
 
 def phrase_words(phrases: DataFrame) -> DataFrame:
     """``(phrase_id, words)``: each phrase split on runs of white space, lower-cased."""
     words = F.filter(F.split(F.lower(F.col("phrase")), r"\s+"), lambda w: w != "")
-    return phrases.select("phrase_id", F.array_distinct(words).alias("words"))
+    return phrases.select(F.col("phrase_id").cast("int").alias("phrase_id"), F.array_distinct(words).alias("words"))
 
 
-def _literal_match(posts: DataFrame, parsed: list[tuple[int, list[str]]]) -> DataFrame:
-    words = post_words()
-    hits = []
-    for phrase_id, ws in sorted(parsed):
-        cond = F.lit(True)
-        for w in ws:
-            cond = cond & F.array_contains(F.col("_words"), F.lit(w))
-        hits.append(F.when(cond, F.lit(phrase_id)))
-    matched = F.filter(F.array(*hits), lambda x: x.isNotNull()) if hits else F.array().cast("array<int>")
-    return (
-        posts.withColumn("_words", words)
-        .select(F.col("post_id"), matched.cast("array<int>").alias("matched"), *[c for c in posts.columns if c != "post_id"])
-    )
+def tracked(phrases: DataFrame) -> Column | None:
+    """All tracked phrases as one literal in order of their ids, or None without any (read once, here).
 
+    They are parameters of the feed, whose number does not grow with the posts.
+    """
+    rows = [r.asDict() for r in phrase_words(phrases).orderBy("phrase_id").collect()]
+    return F.from_json(F.lit(json.dumps(rows)), PHRASES_TYPE) if rows else None
 
-def _join_match(posts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Exact matching for large phrase sets: a join on words instead of literals.
 
-    Every delivered row gets a row id; its distinct words meet the phrase words
-    in an equi-join, and a phrase matches when all of its words were met.
-    """
-    pw = phrase_words(phrases).where(F.size("words") > 0)
-    sized = pw.select("phrase_id", F.size("words").alias("n_words"), F.explode("words").alias("word"))
-    keyed = posts.withColumn("_row", F.monotonically_increasing_id())
-    row_words = keyed.select("_row", F.explode(post_words()).alias("word"))
-    met = (
-        row_words.join(sized, "word")
-        .groupBy("_row", "phrase_id", "n_words")
-        .agg(F.count(F.lit(1)).alias("hit"))
-        .where(F.col("hit") == F.col("n_words"))
-        .groupBy("_row")
-        .agg(F.array_sort(F.collect_list("phrase_id")).alias("matched"))
-    )
-    return keyed.join(met, "_row").drop("_row")
+def matched_phrases(known: Column, words: Column) -> Column:
+    """Ids of the phrases whose words are all among ``words``; a blank phrase has none and matches any text."""
+    hits = F.filter(known, lambda p: F.size(F.array_except(p["words"], words)) == 0)
+    return F.transform(hits, lambda p: p["phrase_id"])
 
 
 def phrase_match_column(phrases: DataFrame) -> Column:
-    """A boolean column: the row matches at least one tracked phrase (read once, here).
-
-    Used as a stream filter; with no phrases at all every row passes.
-    """
-    parsed = [(int(r["phrase_id"]), list(r["words"])) for r in phrase_words(phrases).limit(LITERAL_PHRASE_LIMIT + 1).collect()]
-    if not parsed:
+    """A boolean column: the row matches at least one tracked phrase; with no phrases every row does."""
+    known = tracked(phrases)
+    if known is None:
         return F.lit(True)
-    if len(parsed) > LITERAL_PHRASE_LIMIT:
-        raise ValueError("too many tracked phrases for a stream filter; match them with keyword_filter in batch")
-    words = post_words()
-    cond = F.lit(False)
-    for _, ws in parsed:
-        one = F.lit(True)
-        for w in ws:
-            one = one & F.array_contains(words, F.lit(w))
-        cond = cond | one
-    return cond
+    # A one-element array binds the words, so that they are cut out once per row.
+    return F.exists(F.array(post_words()), lambda words: F.size(matched_phrases(known, words)) > 0)
 
 
 def match_phrases(posts: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -87,15 +56,13 @@ def match_phrases(posts: DataFrame, phrases: DataFrame) -> DataFrame:
 
     A row matches a phrase when every word of the phrase is among the row's
     words, in any order. With no phrases at all every row passes with an empty
-    list, as an unfiltered feed does. The phrase table is read once, here.
+    list, as an unfiltered feed does.
     """
-    parsed = [(int(r["phrase_id"]), list(r["words"])) for r in phrase_words(phrases).limit(LITERAL_PHRASE_LIMIT + 1).collect()]
-    if not parsed:
-        return posts.select(F.col("post_id"), F.array().cast("array<int>").alias("matched"), *[c for c in posts.columns if c != "post_id"])
-    if len(parsed) > LITERAL_PHRASE_LIMIT:
-        return _join_match(posts, phrases)
-    out = _literal_match(posts, parsed)
-    return out.where(F.size("matched") > 0)
+    known = tracked(phrases)
+    if known is None:
+        return posts.withColumn("matched", F.array().cast("array<int>"))
+    matched = F.transform(F.array(post_words()), lambda words: matched_phrases(known, words))[0]
+    return posts.withColumn("matched", matched).where(F.size("matched") > 0)
 
 
 def keyword_filter(posts: DataFrame, phrases: DataFrame) -> DataFrame:

@@ -161,8 +161,11 @@ class TopicModel:
             pred = pick_label(vector_to_array("_raw"), self.labels)
             return scored.withColumn("prediction", pred).drop("_raw")
         clf = self.classifier.copy()
-        clf.setProbabilityCol("").setRawPredictionCol("").setPredictionCol("prediction")
-        return clf.transform(weighted)
+        clf.setProbabilityCol("").setPredictionCol("").setRawPredictionCol("_raw")
+        # The model also scores label values that no line has, from 0 up; they are no candidates.
+        raw = vector_to_array("_raw")
+        seen = F.array(*[raw[int(label)] for label in self.labels])
+        return clf.transform(weighted).withColumn("prediction", pick_label(seen, self.labels)).drop("_raw")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save IDF weights, classifier and label list (plus featurizer settings) under ``path``."""
@@ -190,7 +193,7 @@ class TopicModel:
 
 def training_labels(train: DataFrame) -> list[float]:
     """Sorted distinct labels of the training part (one per topic, so a handful)."""
-    return sorted(float(r["label"]) for r in train.select("label").distinct().limit(10_000).collect())
+    return sorted(float(r["label"]) for r in train.select("label").distinct().collect())
 
 
 def fit_topic_model(

@@ -265,8 +265,8 @@ def hashed_points_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first four valid lines with their hashed term counts: ``(line_no, label, buckets, counts)``."""
     feat = _featurizer(spark, folder, stem=False)
     first = topics.labelled_lines(tables.topic_lines(spark, folder)).orderBy("line_no").limit(4)
-    tf = bucket_counts(feat.buckets(feat.tokens(F.col("text"))))
-    return first.select(
+    tf = bucket_counts("_buckets")
+    return first.withColumn("_buckets", feat.buckets(feat.tokens(F.col("text")))).select(
         "line_no",
         "label",
         F.transform(tf, lambda e: e["bucket"]).alias("buckets"),

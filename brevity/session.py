@@ -69,6 +69,17 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, such as a table of several files, rather than one file."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder holds any data; writing an empty table leaves only marker files."""
+    return any(not name.startswith(("_", ".")) for name in list_names(spark, path))
+
+
 def read_text_file(spark: SparkSession, path: str) -> str | None:
     """The whole content of one small control file (a marker or manifest), or None."""
     fs, jpath = _fs(spark, path)

@@ -50,7 +50,7 @@ class CollectorStream:
         return f"{self.root}/archive"
 
     def _manifest(self, before_mb: int) -> DataFrame | None:
-        if not sess.path_exists(self.spark, self.manifest_path):
+        if not sess.has_data(self.spark, self.manifest_path):
             return None
         m = self.spark.read.parquet(self.manifest_path).where(F.col("mb") < before_mb)
         return m.groupBy("batch_id").agg(F.sum("n_posts").alias("n_posts"))
@@ -100,7 +100,7 @@ class CollectorStream:
 
     def run(self, stream: DataFrame, trigger: dict | None = None):
         """Run until the feed is drained (default) or, with a trigger, until the quota batch is complete."""
-        claim_output(self.spark, self.root)
+        claim_output(self.spark, self.root, "collector")
         query = (
             stream.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", f"{self.root}/_checkpoint")

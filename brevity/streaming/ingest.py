@@ -22,7 +22,7 @@ def ingest_posts(spark: SparkSession, stream: DataFrame, root: str, trigger: dic
     to the date they arrived. The file sink with a checkpoint commits each
     micro-batch exactly once, so a restart neither loses nor repeats rows.
     """
-    claim_output(spark, root)
+    claim_output(spark, root, "ingest")
     query = (
         stream.withColumn("arrival_date", arrival_date())
         .writeStream.format("parquet")

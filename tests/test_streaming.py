@@ -71,7 +71,7 @@ def test_output_root_of_another_job_is_refused(spark):
     root = scratch_dir(spark, "foreign")
     spark.createDataFrame([(1,)], "x int").write.parquet(root)
     with pytest.raises(FileExistsError):
-        feed.claim_output(spark, root)
+        feed.claim_output(spark, root, "leaderboards")
 
 
 def test_collector_quota_example(spark):
