@@ -46,6 +46,8 @@ def update_state(landing: DataFrame, landing_path: str, files_per_batch: int) ->
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # Reserving space for logs takes megabytes per partition, however little it holds.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     changes = (
         session.readStream.schema(landing.schema)
         .option("maxFilesPerTrigger", files_per_batch)
