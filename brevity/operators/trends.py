@@ -4,18 +4,21 @@ A window ``[end - length, end)`` ends on a multiple of ``slide`` seconds since
 the epoch, so every row falls into ``length / slide`` windows. Expanding each
 occurrence into all of its windows would multiply the data by that factor
 (75 for 600 s sliding by 8 s). Instead occurrences are first counted per
-``slide``-long pane and tag (a partial-aggregated shuffle of distinct pane/tag
-pairs only); each pane count is then added to the windows that contain the
-pane. The expansion is proportional to the output, which is the least any
-exact plan can do.
+``slide``-long pane and tag. The pane counts are then dealt out by tag and time
+block, a pane near the edge of a block going to both sides, and only there
+added to the windows that contain the pane, so no shuffle carries the expanded
+rows before they are summed.
 
 Ranking within a window uses ``row_number`` with a filter, which Catalyst
 plans as a ``WindowGroupLimit`` on both sides of the shuffle, so only the
-first ``k`` rows of every window and partition cross the network.
+first ``k`` rows of every window and partition cross the network. Leaderboards
+also need the number of all tags of a window and take both from one shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +27,8 @@ from brevity.functions.tags import hashtags, space_pieces, time_unit, unit_start
 WINDOW_SECONDS = 600
 SLIDE_SECONDS = 8
 TOP_K = 10
+# Length of a time block in windows. Longer blocks copy fewer panes, shorter ones spread a tag wider.
+BLOCK_WINDOWS = 4
 
 
 def tag_occurrences(posts: DataFrame, time_col: str = "received_at") -> DataFrame:
@@ -62,32 +67,44 @@ def pane_counts(occurrences: DataFrame, slide_seconds: int = SLIDE_SECONDS) -> D
     )
 
 
-def windows_from_panes(
-    panes: DataFrame,
-    window_seconds: int = WINDOW_SECONDS,
-    slide_seconds: int = SLIDE_SECONDS,
-) -> DataFrame:
-    """Sliding-window counts ``(window_end, tag, n)`` from pane counts ``(pane, tag, c)``.
+def horizons_from_panes(panes: DataFrame, horizons: Sequence[int], slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
+    """Sliding-window counts ``(horizon_s, window_end, tag, n)`` for several window lengths at once.
 
     Pane ``p`` covers ``[p*slide, (p+1)*slide)`` and lies in the windows ending
     at ``(p + j) * slide`` for ``j = 1 .. window/slide``. Rows may carry a
     ``first_j`` column (default 1) to leave out the earliest windows of a pane,
     which is how lateness limits are applied.
     """
-    if window_seconds % slide_seconds:
+    if any(h % slide_seconds for h in horizons):
         raise ValueError("the window length must be a multiple of the slide")
-    per_window = window_seconds // slide_seconds
-    first = F.col("first_j") if "first_j" in panes.columns else F.lit(1)
-    expanded = panes.where(first <= per_window).select(
-        "pane", "tag", "c", F.explode(F.sequence(first, F.lit(per_window))).alias("j")
+    block = BLOCK_WINDOWS * max(horizons) // slide_seconds
+    first_j = F.col("first_j") if "first_j" in panes.columns else F.lit(1)
+    lengths = F.array(*[F.struct(F.lit(h).alias("horizon_s"), F.lit(h // slide_seconds).alias("last_j")) for h in horizons])
+    spans = (
+        panes.select("pane", "tag", "c", first_j.alias("first_j"), F.inline(lengths))
+        .where("first_j <= last_j")
+        .select("horizon_s", "tag", "c", (F.col("pane") + F.col("first_j")).alias("first"), (F.col("pane") + F.col("last_j")).alias("last"))
     )
+    blocks = F.sequence(F.floor(F.col("first") / block), F.floor(F.col("last") / block))
+    dealt = spans.withColumn("block", F.explode(blocks)).repartition("tag", "block")
+    ends = F.sequence(F.greatest("first", F.col("block") * block), F.least("last", F.col("block") * block + (block - 1)))
     return (
-        expanded.groupBy((F.col("pane") + F.col("j")).alias("end_unit"), "tag")
+        dealt.select("horizon_s", "tag", "block", "c", F.explode(ends).alias("end_unit"))
+        .groupBy("horizon_s", "tag", "block", "end_unit")
         .agg(F.sum("c").alias("n"))
-        .select(unit_start("end_unit", slide_seconds).alias("window_end"), "tag", "n")
+        .select("horizon_s", unit_start("end_unit", slide_seconds).alias("window_end"), "tag", "n")
     )
 
 
+def windows_from_panes(
+    panes: DataFrame,
+    window_seconds: int = WINDOW_SECONDS,
+    slide_seconds: int = SLIDE_SECONDS,
+) -> DataFrame:
+    """Sliding-window counts ``(window_end, tag, n)`` from pane counts ``(pane, tag, c)``."""
+    return horizons_from_panes(panes, [window_seconds], slide_seconds).drop("horizon_s")
+
+
 def sliding_tag_counts(
     posts: DataFrame,
     window_seconds: int = WINDOW_SECONDS,
@@ -99,9 +116,9 @@ def sliding_tag_counts(
     return windows_from_panes(panes, window_seconds, slide_seconds)
 
 
-def rank_tags(counts: DataFrame) -> DataFrame:
+def rank_tags(counts: DataFrame, by: Sequence[str] = ("window_end",)) -> DataFrame:
     """Adds ``rank``: position by ``n`` descending, then tag in code-point order."""
-    order = Window.partitionBy("window_end").orderBy(F.desc("n"), F.asc("tag"))
+    order = Window.partitionBy(*by).orderBy(F.desc("n"), F.asc("tag"))
     return counts.withColumn("rank", F.row_number().over(order))
 
 
@@ -117,14 +134,10 @@ def window_totals(counts: DataFrame) -> DataFrame:
     )
 
 
-def leaderboards(counts: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Top ``k`` per window with the window's distinct-tag ``total``.
-
-    Both branches read the same counting shuffle (Spark reuses the exchange);
-    the join is on ``window_end`` with both sides already partitioned by it.
-    """
-    totals = window_totals(counts).select("window_end", F.col("n_tags").alias("total"))
-    return top_k(counts, k).join(totals, "window_end").select("window_end", "rank", "tag", "n", "total")
+def leaderboards(counts: DataFrame, k: int = TOP_K, by: Sequence[str] = ("window_end",)) -> DataFrame:
+    """Top ``k`` per window with the window's distinct-tag ``total``, both from one sort of the window."""
+    ranked = rank_tags(counts, by).withColumn("total", F.count(F.lit(1)).over(Window.partitionBy(*by)))
+    return ranked.where(F.col("rank") <= k).select(*by, "rank", "tag", "n", "total")
 
 
 def report_lines(board: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
@@ -133,19 +146,13 @@ def report_lines(board: DataFrame, window_seconds: int = WINDOW_SECONDS) -> Data
     Line 0 is the header with the distinct-tag total; line ``r`` is the tag of
     rank ``r`` with its count.
     """
-    header = board.where(F.col("rank") == 1).select(
-        "window_end",
-        F.lit(0).alias("line_no"),
-        F.format_string(f"Popular topics in last {window_seconds} seconds (%d total):", F.col("total")).alias(
-            "line"
-        ),
-    )
-    body = board.select(
-        "window_end",
-        F.col("rank").alias("line_no"),
-        F.format_string("%s (%d tweets)", F.col("tag"), F.col("n")).alias("line"),
+    title = F.format_string(f"Popular topics in last {window_seconds} seconds (%d total):", F.col("total"))
+    header = F.struct(F.lit(0).alias("line_no"), title.alias("line"))
+    body = F.struct(
+        F.col("rank").alias("line_no"), F.format_string("%s (%d tweets)", F.col("tag"), F.col("n")).alias("line")
     )
-    return header.unionByName(body)
+    lines = F.when(F.col("rank") == 1, F.array(header, body)).otherwise(F.array(body))
+    return board.select("window_end", F.inline(lines))
 
 
 def multi_horizon_leaderboards(
@@ -155,21 +162,9 @@ def multi_horizon_leaderboards(
     k: int = TOP_K,
     time_col: str = "received_at",
 ) -> DataFrame:
-    """Independent leaderboards for several window lengths sharing one slide.
-
-    The pane counts are computed once and feed every horizon.
-    """
+    """Independent leaderboards for several window lengths sharing one slide."""
     panes = pane_counts(tag_occurrences(posts, time_col), slide_seconds)
-    parts = [
-        leaderboards(windows_from_panes(panes, h, slide_seconds), k).select(
-            F.lit(h).alias("horizon_s"), "window_end", "rank", "tag", "n", "total"
-        )
-        for h in horizons
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return leaderboards(horizons_from_panes(panes, horizons, slide_seconds), k, ["horizon_s", "window_end"])
 
 
 def late_limited_panes(
