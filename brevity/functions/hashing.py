@@ -1,19 +1,9 @@
-"""Feature-hashing expressions: the 31-multiplier string hash and 32-bit MurmurHash3.
-
-Both are computed in the JVM from the bytes of the string; no Python runs
-per token.
-
-- ``java_bucket``: ``h = 31*h + unit`` over the UTF-16 code units of the term,
-  wrapping as a signed 32-bit integer (the JDK's ``String.hashCode``), then
-  the non-negative remainder by the number of buckets.
-- ``murmur3_bucket``: MurmurHash3 x86 32-bit with seed 42 over the UTF-8
-  bytes, read as a signed integer, then the non-negative remainder. This is
-  what the stock ``pyspark.ml.feature.HashingTF`` uses, so buckets agree with
-  vectors it produces.
-
-All intermediate values are kept in ``[0, 2^32)`` inside 64-bit integers and
-multiplications are split into 16-bit halves, so nothing overflows under ANSI
-arithmetic.
+"""The 31-multiplier string hash for feature hashing.
+
+``h = 31*h + unit`` over the UTF-16 code units of the term, wrapping as a signed
+32-bit integer (the JDK's ``String.hashCode``), then the non-negative remainder by
+the number of buckets. ``java_bucket`` is a column expression for single terms;
+``java_bucket_arrays`` hashes the token arrays of a whole batch at once.
 """
 
 from __future__ import annotations
@@ -52,93 +42,6 @@ def java_bucket(term: Column | str, num_buckets: int = NUM_BUCKETS) -> Column:
     return F.pmod(java_hash(term), F.lit(num_buckets)).cast("int")
 
 
-def _mul32(a: Column, b: int) -> Column:
-    lo, hi = b & 0xFFFF, b >> 16
-    return (a * lo + F.shiftleft((a * hi).bitwiseAND(0xFFFF), 16)).bitwiseAND(_MASK)
-
-
-def _rotl32(x: Column, r: int) -> Column:
-    return (F.shiftleft(x, r).bitwiseOR(F.shiftright(x, 32 - r))).bitwiseAND(_MASK)
-
-
-def _mix_k1(k: Column) -> Column:
-    return _mul32(_rotl32(_mul32(k, 0xCC9E2D51), 15), 0x1B873593)
-
-
-def _mix_h1(h: Column, k1: Column) -> Column:
-    return (_mul32(_rotl32(h.bitwiseXOR(k1), 13), 5) + 0xE6546B64).bitwiseAND(_MASK)
-
-
-def _bind(x: Column, f) -> Column:
-    """Evaluate ``x`` once and apply ``f`` to it (a one-element transform binds it)."""
-    return F.element_at(F.transform(F.array(x), f), 1)
-
-
-def murmur3_hash(term: Column | str, seed: int = 42) -> Column:
-    """MurmurHash3 x86 32-bit of the UTF-8 bytes of ``term``, as a signed value."""
-    hexed = F.hex(F.encode(_c(term), "UTF-8"))
-    n_bytes = (F.length(hexed) / 2).cast("int")
-    n_blocks = F.floor(n_bytes / 4).cast("int")
-
-    def byte_at(pos: Column) -> Column:  # 0-based byte position
-        return F.conv(F.substring(hexed, pos * 2 + 1, 2), 16, 10).cast("long")
-
-    # Little-endian 32-bit blocks, read in one pass and mixed in a second.
-    raw = F.transform(
-        F.sequence(F.lit(0), n_blocks - 1),
-        lambda i: byte_at(i * 4)
-        .bitwiseOR(F.shiftleft(byte_at(i * 4 + 1), 8))
-        .bitwiseOR(F.shiftleft(byte_at(i * 4 + 2), 16))
-        .bitwiseOR(F.shiftleft(byte_at(i * 4 + 3), 24)),
-    )
-    blocks = F.when(n_blocks > 0, F.transform(raw, _mix_k1)).otherwise(F.array().cast("array<bigint>"))
-    h = F.aggregate(blocks, F.lit(seed).cast("long"), _mix_h1)
-
-    tail_len = n_bytes - n_blocks * 4
-    base = n_blocks * 4
-    tail = F.lit(0).cast("long")
-    tail = F.when(tail_len >= 3, tail.bitwiseXOR(F.shiftleft(byte_at(base + 2), 16))).otherwise(tail)
-    tail = F.when(tail_len >= 2, tail.bitwiseXOR(F.shiftleft(byte_at(base + 1), 8))).otherwise(tail)
-    tail = F.when(tail_len >= 1, tail.bitwiseXOR(byte_at(base))).otherwise(tail)
-    h = F.when(tail_len > 0, h.bitwiseXOR(_bind(tail, _mix_k1))).otherwise(h)
-    return _finalize(h, n_bytes)
-
-
-def _finalize(h: Column, length: Column) -> Column:
-    # fmix32 with the byte length; every step binds its input so the
-    # expression does not grow exponentially.
-    bind = _bind
-    h = bind(h.bitwiseXOR(length.cast("long")), lambda v: v.bitwiseXOR(F.shiftright(v, 16)))
-    h = bind(h, lambda v: _mul32(v, 0x85EBCA6B))
-    h = bind(h, lambda v: v.bitwiseXOR(F.shiftright(v, 13)))
-    h = bind(h, lambda v: _mul32(v, 0xC2B2AE35))
-    h = bind(h, lambda v: v.bitwiseXOR(F.shiftright(v, 16)))
-    return F.when(h >= (1 << 31), h - (1 << 32)).otherwise(h)
-
-
-def murmur3_bucket(term: Column | str, num_buckets: int = NUM_BUCKETS) -> Column:
-    """Bucket of ``term`` as the stock ``HashingTF`` computes it."""
-    return F.pmod(murmur3_hash(term), F.lit(num_buckets)).cast("int")
-
-
-def bucket_counts(buckets: Column | str) -> Column:
-    """Per-row term frequencies from an array of bucket ids, computed in place.
-
-    Returns ``array<struct<bucket:int, tf:double>>`` sorted by bucket: the
-    distinct buckets of the sorted array, each with its number of repeats
-    (last position minus first position plus one). No shuffle is needed.
-    """
-    s = F.array_sort(_c(buckets))
-    n = F.size(s)
-    return F.transform(
-        F.array_distinct(s),
-        lambda b: F.struct(
-            b.alias("bucket"),
-            (n - F.array_position(F.reverse(s), b) - F.array_position(s, b) + 2).cast("double").alias("tf"),
-        ),
-    )
-
-
 def _jdk_hashes(words) -> np.ndarray:
     """JDK string hashes of many words at once, vectorized over all their UTF-16 code units."""
     n = len(words)

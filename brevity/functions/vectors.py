@@ -6,21 +6,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_VECTOR_JSON = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
-
 
 def vector_parts(vec: Column | str) -> Column:
     """A vector column as ``struct<size, indices, values>`` (0-based, stored entries only).
 
-    Uses the vector type's own JSON form, so sparse vectors stay sparse; dense
-    vectors list every position.
+    Reads the fields that a vector is stored as, so sparse vectors stay sparse;
+    dense vectors list every position.
     """
-    v = F.col(vec) if isinstance(vec, str) else vec
-    parsed = F.from_json(F.to_json(F.struct(v.alias("v"))), _VECTOR_JSON).getField("v")
-    dense = parsed.getField("type") == 1
-    size = parsed.getField("size")
-    values = parsed.getField("values")
-    indices = F.when(dense, F.sequence(F.lit(0), F.size(values) - 1)).otherwise(parsed.getField("indices"))
+    fields = F.unwrap_udt(F.col(vec) if isinstance(vec, str) else vec)
+    dense = fields.getField("type") == 1
+    size = fields.getField("size")
+    values = fields.getField("values")
+    indices = F.when(dense, F.sequence(F.lit(0), F.size(values) - 1)).otherwise(fields.getField("indices"))
     indices = F.when(F.size(values) == 0, F.array().cast("array<int>")).otherwise(indices)
     return F.struct(size.alias("size"), indices.alias("indices"), values.alias("values"))
 

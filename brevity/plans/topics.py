@@ -29,14 +29,14 @@ from pyspark.ml.classification import (
     NaiveBayes,
     NaiveBayesModel,
 )
-from pyspark.ml.feature import CountVectorizerModel, IDF, IDFModel
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, IDF, IDFModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brevity import session as sess
-from brevity.functions.hashing import bucket_counts, java_bucket_arrays, murmur3_bucket
+from brevity.functions.hashing import java_bucket_arrays
 from brevity.functions.stemmer import stem_tokens
 from brevity.functions.tokens import slang_map, stop_words, tokenize
 from brevity.functions.vectors import vector_parts
@@ -68,22 +68,19 @@ class Featurizer:
         toks = tokenize(text, self.lexicon, self.stops)
         return stem_tokens(toks) if self.stem else toks
 
-    def buckets(self, tokens: Column) -> Column:
-        if self.hash_name == "java":
-            return java_bucket_arrays(tokens, self.num_buckets)
-        return F.transform(tokens, lambda t: murmur3_bucket(t, self.num_buckets))
-
     def vectorizer(self, input_col: str = "bucket_terms", output_col: str = "tf_vec") -> CountVectorizerModel:
         """Term counts as sparse vectors over the fixed vocabulary of bucket ids."""
         vocab = [str(i) for i in range(self.num_buckets)]
         return CountVectorizerModel.from_vocabulary(vocab, inputCol=input_col, outputCol=output_col)
 
     def featurize(self, df: DataFrame, text_col: str = "text") -> DataFrame:
-        """Adds ``tokens``, ``buckets`` and ``tf_vec`` to a frame with a text column."""
+        """Adds ``tokens`` and their counts per bucket, ``tf_vec``, to a frame with a text column."""
         with_tokens = df.withColumn("tokens", self.tokens(F.col(text_col)))
-        with_buckets = with_tokens.withColumn("buckets", self.buckets(F.col("tokens")))
-        terms = with_buckets.withColumn("bucket_terms", F.transform("buckets", lambda b: b.cast("string")))
-        return self.vectorizer().transform(terms).drop("bucket_terms")
+        if self.hash_name == "murmur3":
+            return HashingTF(numFeatures=self.num_buckets, inputCol="tokens", outputCol="tf_vec").transform(with_tokens)
+        buckets = with_tokens.withColumn("buckets", java_bucket_arrays("tokens", self.num_buckets))
+        terms = buckets.withColumn("bucket_terms", F.transform("buckets", lambda b: b.cast("string")))
+        return self.vectorizer().transform(terms).drop("buckets", "bucket_terms")
 
 
 def labelled_lines(lines: DataFrame) -> DataFrame:
@@ -93,8 +90,9 @@ def labelled_lines(lines: DataFrame) -> DataFrame:
 
 def term_frequencies(featurized: DataFrame) -> DataFrame:
     """Long form ``(line_no, split, label, bucket, tf)``, one row per line and bucket."""
+    counts = vector_parts("tf_vec")
     return featurized.select(
-        "line_no", "split", "label", F.inline(bucket_counts("buckets"))
+        "line_no", "split", "label", F.inline(F.arrays_zip(counts["indices"], counts["values"])).alias("bucket", "tf")
     )
 
 

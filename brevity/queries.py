@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from brevity.functions import tokens
 from brevity import session as sess
-from brevity.functions.hashing import bucket_counts
+from brevity.functions.vectors import vector_parts
 from brevity.operators import collector, corpus, filters, logs, sketches, trends
 from brevity.plans import points, topics
 from brevity.streaming import collector as stream_collector
@@ -144,8 +144,13 @@ def archived_lines(spark: SparkSession, folder: str, quota: int = collector.QUOT
 
 
 def relabel_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw snippet lines rewritten as ``label:words``: ``(line_no, source_file, value)``."""
-    return corpus.relabel(tables.snippet_lines(spark, folder)).select("line_no", "source_file", "value")
+    """Raw snippet lines rewritten as ``label:words``: ``(line_no, source_file, value)``.
+
+    The lines are also written as text, one folder per source file.
+    """
+    relabelled = corpus.relabel(tables.snippet_lines(spark, folder)).select("line_no", "source_file", "value")
+    corpus.write_lines(relabelled, sess.scratch_dir(spark, "relabelled-corpus"), partition_by="source_file")
+    return relabelled
 
 
 def parse_labeled_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,8 +159,8 @@ def parse_labeled_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_labeled_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantined labelled lines with the reason: ``(line_no, value, reason)``."""
-    return corpus.reject_labeled(tables.topic_lines(spark, folder))
+    """Labelled lines that cannot be parsed, written to a quarantine table: ``(line_no, value, reason)``."""
+    return sess.stage(corpus.reject_labeled(tables.topic_lines(spark, folder)), "quarantined-lines")
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,8 +238,7 @@ def stem_corpus(spark: SparkSession, folder: str) -> DataFrame:
 def _hashed_long(spark: SparkSession, folder: str, hash_name: str) -> DataFrame:
     feat = _featurizer(spark, folder, stem=False, hash_name=hash_name)
     lines = topics.labelled_lines(tables.topic_lines(spark, folder))
-    with_buckets = lines.withColumn("buckets", feat.buckets(feat.tokens(F.col("text"))))
-    return topics.term_frequencies(with_buckets)
+    return topics.term_frequencies(feat.featurize(lines))
 
 
 def hashing_tf(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,12 +269,9 @@ def hashed_points_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first four valid lines with their hashed term counts: ``(line_no, label, buckets, counts)``."""
     feat = _featurizer(spark, folder, stem=False)
     first = topics.labelled_lines(tables.topic_lines(spark, folder)).orderBy("line_no").limit(4)
-    tf = bucket_counts("_buckets")
-    return first.withColumn("_buckets", feat.buckets(feat.tokens(F.col("text")))).select(
-        "line_no",
-        "label",
-        F.transform(tf, lambda e: e["bucket"]).alias("buckets"),
-        F.transform(tf, lambda e: e["tf"]).alias("counts"),
+    counts = vector_parts("tf_vec")
+    return feat.featurize(first).select(
+        "line_no", "label", counts["indices"].alias("buckets"), counts["values"].alias("counts")
     )
 
 

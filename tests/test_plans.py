@@ -30,3 +30,11 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf001):
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(q.tag_totals(spark, sf001))
     assert "ReadSchema: struct<post_id:bigint,text:string>" in plan
+
+
+def test_leaderboards_read_the_feed_once(spark, sf001):
+    for df in (q.trending_leaderboards(spark, sf001), q.trend_report(spark, sf001), q.multi_horizon_trends(spark, sf001)):
+        plan = _plan(df)
+        assert plan.count("FileScan") == 1
+        # Panes, panes by tag and time block, ranks: the rows of all windows are summed before they move.
+        assert plan.count("Exchange hashpartitioning") == 3

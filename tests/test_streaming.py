@@ -54,6 +54,19 @@ def test_trending_stream_survives_a_restart(spark, sf0001):
     assert_same(got, want, "stream after restart")
 
 
+def test_later_posts_replace_windows_reported_as_open(spark, sf0001):
+    posts = tables.posts(spark, sf0001)
+    middle = posts.select(F.expr("percentile(unix_micros(received_at), 0.5)").cast("long")).first()[0]
+    folder, root = scratch_dir(spark, "landing-finish"), scratch_dir(spark, "trending-finish")
+    for i, part in enumerate((F.unix_micros("received_at") <= middle, F.unix_micros("received_at") > middle)):
+        posts.where(part).coalesce(1).write.parquet(f"{folder}/part={i}")
+        job = LeaderboardStream(spark, root)
+        job.run(_stream(spark, folder))
+        job.finish()
+    got = spark_rows(job.results().select("window_end", "rank", "tag", "n", "total"))
+    assert_same(got, spark_rows(trends.leaderboards(trends.sliding_tag_counts(posts))), "stream resumed after its end")
+
+
 def test_event_time_stream_matches_batch_over_batches(spark, sf0001):
     posts = tables.posts(spark, sf0001)
     folder = _landing(spark, posts, "landing-event", n_parts=4)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from brevity.functions import hashing, stemmer, tokens
 from brevity.functions.tags import hashtags
 from brevity.operators import collector, corpus
+from brevity.plans import topics
 
 
 def _one(spark, expr, value):
@@ -85,26 +88,30 @@ def _jdk_hash(s: str) -> int:
     return h - (1 << 32) if h >= 1 << 31 else h
 
 
-def test_hashes_agree_with_the_jdk_and_hashing_tf(spark):
-    from pyspark.ml.feature import HashingTF
-
+def test_hash_agrees_with_the_jdk(spark):
     # Odd terms made up for the test: empty, accented, emoji (outside the BMP), CJK, a negative JDK hash.
     words = ["spark", "a", "", "running", "é", "\U0001F600", "polygenelubricants", "abcd", "abcde", "東京", "#café", "b2k\tx"]
     df = spark.createDataFrame([(w,) for w in words], "w string")
-    got = df.select("w", hashing.java_bucket("w").alias("j"), hashing.murmur3_bucket("w").alias("m")).collect()
-    stock = HashingTF(numFeatures=10000, inputCol="a", outputCol="v").transform(df.select("w", F.array("w").alias("a")))
-    stock_idx = {r.w: int(r.v.indices[0]) for r in stock.collect()}
+    got = df.select("w", hashing.java_bucket("w").alias("j")).collect()
     for r in got:
         assert r.j == _jdk_hash(r.w) % 10000
-        assert r.m == stock_idx[r.w]
-    assert {r.w: r.j for r in got}["spark"] == 8365 and {r.w: r.m for r in got}["spark"] == 3286
-
-
-def test_bucket_counts_add_collisions(spark):
-    df = spark.createDataFrame([([5, 3, 5, 9, 5, 3],), ([],)], "b array<int>")
-    rows = df.select(hashing.bucket_counts("b").alias("c")).collect()
-    assert [(e.bucket, e.tf) for e in rows[0].c] == [(3, 2.0), (5, 3.0), (9, 1.0)]
-    assert rows[1].c == []
+    assert {r.w: r.j for r in got}["spark"] == 8365
+
+
+@pytest.mark.parametrize(("hash_name", "bucket"), [("java", 8365), ("murmur3", 3286)])
+def test_term_counts_of_long_and_empty_lines(spark, hash_name, bucket):
+    # Made-up lines: one of 20,000 tokens, one of a single token, one without text.
+    words = [f"w{i % 7000}" for i in range(20_000)]
+    lines = spark.createDataFrame([(1, "train", 1.0, " ".join(words)), (2, "test", 2.0, "spark spark"), (3, "test", 2.0, "the")],
+                                  "line_no long, split string, label double, text string")
+    feat = topics.Featurizer(F.create_map(F.lit("u"), F.array(F.lit("you"))), ["the"], stem=False, hash_name=hash_name)
+    rows = topics.term_frequencies(feat.featurize(lines)).collect()
+    assert [(r.bucket, r.tf) for r in rows if r.line_no == 2] == [(bucket, 2.0)]
+    assert not [r for r in rows if r.line_no == 3]
+    counts = {r.bucket: r.tf for r in rows if r.line_no == 1}
+    assert sum(counts.values()) == 20_000 and len(counts) == sum(r.line_no == 1 for r in rows)
+    if hash_name == "java":
+        assert counts == Counter(_jdk_hash(w) % 10000 for w in words)
 
 
 def test_archive_lines_split_like_a_text_reader(spark):
