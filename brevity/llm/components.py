@@ -28,6 +28,15 @@ def _contract(links: DataFrame, larger: bool) -> DataFrame:
     return moved.where("a != b").distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has one link to a smaller node and none from others, or only links from others."""
+    up, down = F.col("a") > F.col("b"), F.lit(0).alias("down")
+    ends = links.select(F.col("a").alias("node"), F.when(up, 1).otherwise(2).alias("up"), down).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    return ends.groupBy("node").agg((F.sum("up") + F.max("down")).alias("links")).where("links > 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The least node each linked node can reach: ``node``, ``component``.
 
@@ -36,10 +45,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     alone, which takes about as many rounds as the logarithm of the longest path.
     """
     links = stage(links.where("a != b").select("a", "b").distinct(), "links")
-    state = None
-    while True:
+    while not _are_stars(links):
         links = stage(_contract(_contract(links, True), False), "links")
-        now = links.agg(F.count(F.lit(1)), F.sum(F.hash("a", "b").cast("long"))).first()
-        if now == state:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        state = now
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -6,7 +6,7 @@ the slots, and coordinate ``k`` is the least rank after a shift by ``k``. A shin
 reads one short stretch of a table. Documents whose signatures agree in a band are
 candidates.
 
-Small buckets are compared pair by pair, larger ones are divided. Take the shingles that more than half of its
+Small buckets are compared within a task, larger ones are divided. Take the shingles that more than half of its
 members have, the consensus C, and let a member have q fewer and a more than C. Two members
 that deviate from C in different shingles are similar, at threshold t, just if their sums of
 q + t * a are together at most (1 - t) * |C|. All such pairs are thus connected through the
@@ -31,6 +31,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,8 +44,10 @@ SLOTS = 1 << 20
 SEED = 20
 PIECE = 1 << 21
 BROADCAST_IDS = 2_000_000
-#: Buckets up to this size are compared pair by pair, larger ones are divided.
-OUTRIGHT = 32
+#: Buckets with up to so many members, and so many shingles in all, are compared within one task; others are divided.
+OUTRIGHT = 256
+HELD = 1 << 21
+COLUMNS = 1 << 13
 
 _BASE = 0x9E3779B97F4A7C15
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -207,10 +210,54 @@ def _sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     return wanted.mapInArrow(full, "id long, shingles array<long>").dropDuplicates(["id"])
 
 
-def _hubs(buckets: DataFrame, degrees: DataFrame) -> DataFrame:
-    """For each bucket the member that shares most buckets with others."""
-    best = F.max(F.struct("degree", (-F.col("id")).alias("least"))).alias("best")
-    return buckets.join(degrees, "id").groupBy("bucket").agg(best).select("bucket", (-F.col("best.least")).alias("hub"))
+def _crowds(buckets: DataFrame, degrees: DataFrame) -> DataFrame:
+    """For each bucket the member that shares most buckets with others, and whether it is small."""
+    known = buckets.join(degrees, "id").groupBy("bucket").agg(
+        F.max(F.struct("degree", (-F.col("id")).alias("least"))).alias("best"),
+        F.count(F.lit(1)).alias("members"),
+        F.sum("size").alias("held"),
+    )
+    small = (F.col("members") <= OUTRIGHT) & (F.col("held") <= HELD)
+    return known.select("bucket", (-F.col("best.least")).alias("hub"), small.alias("outright"))
+
+
+def link_members(ids: np.ndarray, sets: pa.ListArray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the similar among a bucket's members: each one, and the least id it reaches."""
+    order = np.argsort(ids)
+    ids, sets = ids[order], sets.take(pa.array(order))
+    n, sizes = len(ids), pc.list_value_length(sets).to_numpy(zero_copy_only=False)
+    _, column, holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    shared = np.cumsum(holders > 1) - 1
+    both = holders[column] > 1
+    owner, column = np.repeat(np.arange(n), sizes)[both], shared[column[both]]
+    by_column = np.argsort(column, kind="stable")
+    owner, column = owner[by_column], column[by_column]
+    common = np.zeros((n, n))
+    for low in range(0, int((holders > 1).sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, [low, low + COLUMNS]))
+        has = np.zeros((n, COLUMNS), dtype=np.float32)
+        has[owner[part], column[part] - low] = 1
+        common += has @ has.T
+    similar = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    np.fill_diagonal(similar, True)
+    least = np.arange(n)
+    while True:
+        nearer = np.where(similar, least, n).min(axis=1)
+        if (nearer == least).all():
+            break
+        least = nearer
+    moved = least < np.arange(n)
+    return ids[moved], ids[least[moved]]
+
+
+def _compare_outright(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between the similar members of small buckets, on full sets."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        nodes, least = link_members(table["id"].to_numpy(), table["shingles"].combine_chunks(), percent)
+        return pa.table({"a": nodes, "b": least})
+
+    return members.join(sets, "id").groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -279,17 +326,16 @@ def _divide(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
         marked.where("turned"), ["bucket", "id", "shingle"], "left_anti"
     )
     deviations = marked.where("not turned").select("bucket", "id", "shingle").unionByName(lacking.select("bucket", "id", "shingle"))
-    # Similar sets differ in few shingles. A member with more deviations of its own is similar to none,
-    # and two that share a deviation share one of their first few in hash order.
+    # Similar sets differ in few shingles, so two that share a deviation share one of their first few in any
+    # order. The rarest come first: what sets a member apart is then held by hardly any other.
     few = F.floor(F.col("size") * (100 - percent) / percent)
     holders = deviations.groupBy("bucket", "shingle").agg(F.count(F.lit(1)).alias("holders"))
-    member = Window.partitionBy("bucket", "id")
+    rarest = Window.partitionBy("bucket", "id").orderBy("holders", "shingle")
     first = stage(
         deviations.join(holders, ["bucket", "shingle"])
         .join(central, ["bucket", "id"])
-        .withColumn("alone", F.count_if(F.col("holders") == 1).over(member))
-        .withColumn("place", F.row_number().over(member.orderBy("shingle")))
-        .where((F.col("alone") <= few) & (F.col("place") <= few + 1) & (F.col("holders") > 1))
+        .withColumn("place", F.row_number().over(rarest))
+        .where((F.col("place") <= few + 1) & (F.col("holders") > 1))
         .select("bucket", "id", "shingle", "near"),
         "near-first",
     )
@@ -303,29 +349,27 @@ def _divide(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
 
 def similar_groups(docs: DataFrame, sketches: DataFrame, words: int, percent: int) -> DataFrame:
     """Groups (``node``, ``component``) of similar documents among those in ``sketches``, one per distinct set."""
-    entries = sketches.select(F.col("doc_id").alias("id"), F.explode("keys").alias("bucket"))
+    entries = sketches.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), F.explode("keys").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     banded = stage(entries.join(shared, "bucket"), "near-buckets")
-    degrees = stage(banded.groupBy("id").agg(F.sum("members").alias("degree")), "near-degrees")
+    degrees = stage(banded.groupBy("id").agg(F.sum("members").alias("degree"), F.first("size").alias("size")), "near-degrees")
     sets = stage(_sets(docs, degrees.select(F.col("id").alias("doc_id")), words), "near-sets")
     # Buckets of several bands with the same hub are one.
     buckets = stage(
-        banded.join(_hubs(banded, degrees), "bucket").select(F.col("hub").alias("bucket"), "id").distinct(), "near-buckets"
+        banded.select("bucket", "id").join(_crowds(banded.select("bucket", "id"), degrees), "bucket").select(F.col("hub").alias("bucket"), "id").distinct(), "near-buckets"
     )
     groups = degrees.select(F.col("id").alias("node"), F.col("id").alias("component"))
     while not buckets.isEmpty():
-        crowd = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"))
-        few = buckets.join(crowd.where(F.col("members") <= OUTRIGHT).select("bucket"), "bucket", "left_semi")
-        many = stage(buckets.join(crowd.where(F.col("members") > OUTRIGHT).select("bucket"), "bucket", "left_semi"), "near-many")
-        outright = few.join(few.select("bucket", F.col("id").alias("hub")), "bucket").where("hub < id").select("hub", "id")
-        pairs = many.join(_hubs(many, degrees), "bucket").where("id != hub")
+        members = stage(buckets.join(_crowds(buckets, degrees), "bucket"), "near-members")
+        found = stage(_compare_outright(members.where("outright").select("bucket", "id"), sets, percent), "near-found")
+        groups = groups.toDF("a", "b").unionByName(found)
+        pairs = members.where("not outright and id != hub").select("bucket", "hub", "id")
+        if pairs.isEmpty():
+            return connected_components(groups)
         compared = stage(_compare(pairs.select("hub", "id").distinct(), sets, percent), "near-pairs")
-        found = stage(_compare(outright.distinct(), sets, percent).where("similar").select("hub", "id"), "near-found")
-        links = found.unionByName(compared.where("similar").select("hub", "id")).toDF("a", "b")
-        if many.isEmpty():
-            return connected_components(groups.toDF("a", "b").unionByName(links))
         through, parts = _divide(pairs.join(compared, ["hub", "id"]), percent)
-        groups = connected_components(groups.toDF("a", "b").unionByName(links).unionByName(through))
+        links = compared.where("similar").select(F.col("hub").alias("a"), F.col("id").alias("b"))
+        groups = connected_components(groups.unionByName(links).unionByName(through))
         # A bucket within one group has nothing left to connect.
         placed = parts.join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id"))
         split = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
