@@ -284,7 +284,7 @@ def _divide(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
         return F.transform(column, lambda x: F.struct(x.alias("shingle"), F.lit(added).alias("added")))
 
     deviating = left.select("bucket", "id", "n", F.explode(F.concat(signed("more", True), signed("less", False))).alias("d"))
-    deviating = deviating.select("bucket", "id", "n", "d.*")
+    deviating = stage(deviating.select("bucket", "id", "n", "d.*"), "near-deviating")
     turned = stage(
         deviating.groupBy("bucket", "shingle", "added").agg(F.count(F.lit(1)).alias("k"), F.first("n").alias("n"))
         .where("2 * k > n").select("bucket", "shingle", "added"),
