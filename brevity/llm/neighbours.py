@@ -3,9 +3,13 @@
 The index is a graph with an edge from every vector to its nearest known neighbours.
 It starts from neighbours within small random cells. Each round then joins the graph
 with itself: vectors that have a neighbour in common meet at that neighbour, where their
-distances are taken, and every vector keeps the nearest it has met. A query walks the
-graph: it follows the edges of the best vectors it knows until they lead to no better
-ones.
+distances are taken, and every vector keeps the nearest it has met, until hardly any edge
+changes. A query walks the graph: it follows the edges of the best vectors it knows (its
+beam) until they lead to no better ones.
+
+How wide the beam must be depends on the number of vectors and on their spread. So the true
+neighbours of a sample of the queries are found by comparing them with every vector, and all
+queries walk on with twice the beam until the sample has found enough of its true neighbours.
 
 Equal vectors are one node, whose smallest ids are put back in at the end, so that many
 copies cannot fill up all edges. Groups have a fixed size: cells are divided into blocks,
@@ -32,9 +36,13 @@ from brevity.session import stage
 EDGES = 24
 CELLS = 6
 BLOCK = 400
-ROUNDS = 3
 MEETINGS = 6
 BEAM = 96
+#: The graph is finished when a round changes no more than this share of its edges.
+SETTLED = 0.05
+#: The share of the true neighbours that the sampled queries must have found, and their number.
+RECALL = 0.95
+SAMPLE = 200
 ENTRIES = 256
 SEED = 8
 
@@ -43,7 +51,10 @@ _EDGE = "id long, near long, distance double"
 
 def matrix(vectors: pd.Series | pa.Array) -> np.ndarray:
     """Vectors of one length as rows, in double precision."""
-    flat = np.concatenate([np.asarray(v) for v in vectors]) if len(vectors) else np.zeros(0)
+    if isinstance(vectors, pa.Array):
+        flat = vectors.flatten().to_numpy(zero_copy_only=False)
+    else:
+        flat = np.concatenate(list(vectors)) if len(vectors) else np.zeros(0)
     return flat.astype(np.float64).reshape(len(vectors), -1)
 
 
@@ -156,13 +167,16 @@ def _meet_at_hosts(hosts: np.ndarray, ids: np.ndarray, points: np.ndarray) -> pa
 def build_graph(nodes: DataFrame) -> DataFrame:
     """The neighbour graph of ``nodes`` (``id``, ``vector``): ``id``, ``near``, ``distance``."""
     graph = _first_edges(nodes)
-    for _ in range(ROUNDS):
+    while True:
         guests = both_ways(graph).select(F.col("id").alias("host"), F.col("near").alias("id")).distinct()
         seated = guests.join(nodes, "id").select("host", "id", "vector").repartition("host").sortWithinPartitions("host")
         met = seated.mapInArrow(_meetings, _EDGE)
         # Distances are rounded so that a pair measured twice counts once.
-        graph = stage(_nearest(graph.unionByName(met.withColumn("distance", F.round("distance", 9))), "id", EDGES), "graph")
-    return graph
+        joined = stage(_nearest(graph.unionByName(met.withColumn("distance", F.round("distance", 9))), "id", EDGES), "graph")
+        changed = joined.join(graph.select("id", "near"), ["id", "near"], "left_anti").count()
+        graph = joined
+        if changed <= SETTLED * graph.count():
+            return graph
 
 
 def both_ways(graph: DataFrame) -> DataFrame:
@@ -184,8 +198,33 @@ def _distances(pairs: DataFrame, schema: str) -> DataFrame:
     return pairs.select("query", "near", "vector", "theirs").mapInArrow(measure, schema)
 
 
-def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: int = BEAM) -> DataFrame:
-    """Walk the graph from each query (``query``, ``vector``): the best nodes found, as ``query``, ``near``, ``distance``."""
+def _true_neighbours(nodes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest other nodes of a sample of the queries, from all distances: ``query``, ``near``."""
+    sample = queries.orderBy(F.xxhash64("query")).limit(SAMPLE).toPandas()
+    names, wanted = sample["query"].to_numpy(dtype=np.int64), matrix(sample["vector"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, points = batch.column("id").to_numpy(), matrix(batch.column("vector"))
+            for query, point in zip(names, wanted):
+                apart = np.sqrt(((points - point) ** 2).sum(axis=1))
+                apart[apart == 0] = np.inf
+                best = np.argsort(apart, kind="stable")[:k]
+                best = best[np.isfinite(apart[best])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(best), query)), pa.array(ids[best]), pa.array(apart[best])], ["query", "near", "distance"]
+                )
+
+    near = nodes.mapInArrow(compare, "query long, near long, distance double")
+    return stage(_nearest(near, "query", k).select("query", "near"), "true-neighbours")
+
+
+def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: int = BEAM, k: int = 10) -> DataFrame:
+    """Walk the graph from each query (``query``, ``vector``): the best nodes found, as ``query``, ``near``, ``distance``.
+
+    The beam is doubled until the sampled queries know ``RECALL`` of their ``k`` nearest nodes,
+    or until there is nothing left to follow.
+    """
     schema = "query long, near long, distance double"
     doors = nodes.orderBy(F.xxhash64("id")).limit(ENTRIES).toPandas()
     door_ids, door_points = doors["id"].to_numpy(dtype=np.int64), matrix(doors["vector"])
@@ -204,17 +243,29 @@ def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: int = B
     points = nodes.select(F.col("id").alias("near"), F.col("vector").alias("theirs"))
     # A query that is a node itself also starts from its own edges.
     own = graph.join(queries.select(F.col("query").alias("id")), "id", "left_semi").select(F.col("id").alias("query"), "near", "distance")
-    started = _nearest(queries.mapInArrow(enter, schema).unionByName(own), "query", beam)
-    known = stage(started.withColumn("followed", F.lit(False)), "search")
+    order = Window.partitionBy("query").orderBy("distance", "near")
+
+    def keep(frame: DataFrame) -> DataFrame:
+        """As many again as the beam holds stay in reserve, for a wider one."""
+        return stage(frame.withColumn("place", F.dense_rank().over(order)).where(F.col("place") <= 2 * beam).distinct(), "search")
+
+    truth = _true_neighbours(nodes, queries, k)
+    wanted = truth.count()
+    known = keep(queries.mapInArrow(enter, schema).unionByName(own).withColumn("followed", F.lit(False)))
     while True:
-        ahead = known.where("not followed").select("query", F.col("near").alias("at"))
+        in_beam = F.col("place") <= beam
+        ahead = known.where(in_beam & ~F.col("followed")).select("query", F.col("near").alias("at"))
         if ahead.isEmpty():
-            return known.drop("followed")
+            found = truth.join(known, ["query", "near"], "left_semi").count()
+            if found >= RECALL * wanted or known.where(~F.col("followed")).isEmpty():
+                return known.select("query", "near", "distance")
+            beam *= 2
+            continue
         reached = ahead.join(edges, "at").select("query", F.col("next").alias("near")).distinct()
         new = reached.join(known.select("query", "near"), ["query", "near"], "left_anti")
         measured = _distances(new.join(points, "near").join(queries, "query"), schema)
-        everything = known.withColumn("followed", F.lit(True)).unionByName(measured.withColumn("followed", F.lit(False)))
-        known = stage(_nearest(everything, "query", beam), "search")
+        followed = known.withColumn("followed", F.col("followed") | in_beam).drop("place")
+        known = keep(followed.unionByName(measured.withColumn("followed", F.lit(False))))
 
 
 def nearest_neighbours(
@@ -231,7 +282,7 @@ def nearest_neighbours(
     )
     nodes = stage(copies.where("place = 1").select("id", "vector"), "vector-nodes")
     queries = rows.where(is_query).select(F.col("id").alias("query"), "vector")
-    found = search(build_graph(nodes), nodes, queries)
+    found = search(build_graph(nodes), nodes, queries, k=k)
     # Copies of a node are those with its vector; the node is the first of them.
     members = copies.join(nodes.select(F.col("id").alias("near"), "vector"), "vector").select("near", "id")
     points = nodes.select(F.col("id").alias("near"), F.col("vector").alias("theirs"))

@@ -86,3 +86,19 @@ def test_neighbours_match_brute_force(spark):
         apart[i] = np.inf
         right += len(set(np.lexsort((np.arange(600), apart))[:10]) & set(got[i]))
     assert right >= 54 and got[100] == [7, *range(101, 110)]
+
+
+def test_the_beam_widens_until_neighbours_are_found(spark):
+    """Vectors without any structure are the hardest: a narrow beam alone finds few of their neighbours."""
+    points = np.random.default_rng(5).standard_normal((1500, 48)).astype(np.float32)
+    nodes = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, vector array<float>")
+    wanted = np.random.default_rng(6).standard_normal((30, 48)).astype(np.float32)
+    queries = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(wanted)], "query long, vector array<float>")
+    found = {}
+    for r in neighbours.search(neighbours.build_graph(nodes), nodes, queries, beam=12).collect():
+        found.setdefault(r["query"], set()).add(r["near"])
+    right = 0
+    for i, point in enumerate(wanted):
+        apart = ((points - point) ** 2).sum(axis=1)
+        right += len(set(np.argsort(apart)[:10].tolist()) & found[i])
+    assert right >= 0.9 * 300
