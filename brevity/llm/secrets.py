@@ -7,6 +7,11 @@ the window follows from character counts that change by one character in and one
 out at each step. A string with a window above its class's threshold is a secret
 too, unless the allow-list knows it or a pattern has already found it.
 
+Random strings of few different characters have less entropy than those of many, so
+words of lower-case letters and digits, of capitals and digits, and of all three have
+thresholds of their own: what 98 of 100 random strings reach in one window. They must have
+a digit, and those of one case a letter after it, which most words with a number do not.
+
 Everything is a column expression over the whole text; nothing is shuffled.
 
 Odd input: a null text counts as empty and has no spans; rows with null or repeated
@@ -35,11 +40,15 @@ class Format:
 
 @dataclass(frozen=True)
 class RandomString:
-    """A character class: which strings are candidates, and the entropy (bits per character) of a secret."""
+    """A character class: which strings are candidates, and the entropy (bits per character) of a secret.
+
+    Strings shorter than ``WINDOW`` are read through ``SHORT_WINDOW``, with ``short_bits``.
+    """
 
     kind: str
     pattern: str
     bits: float
+    short_bits: float = 0.0
 
 
 FORMATS = (
@@ -54,10 +63,23 @@ FORMATS = (
 )
 
 WINDOW = 20
+SHORT_WINDOW = 16
 RANDOM_STRINGS = (
     RandomString("random_hex", r"(?<![A-Za-z0-9+/_=-])[0-9A-Fa-f]{20,}(?![A-Za-z0-9+/_=-])", 3.0),
     RandomString("random_text", r"[A-Za-z0-9+/_=-]{20,}", 4.0),
 )
+#: Words of letters and digits; no string is in two of these classes.
+RANDOM_WORDS = (
+    RandomString("random_short_hex", r"(?<![A-Za-z0-9])(?=[0-9a-f]*[0-9][a-f])[0-9a-f]{16,19}(?![A-Za-z0-9])", 2.94, 2.75),
+    RandomString("random_lower", r"(?<![A-Za-z0-9])(?=[a-z0-9]*[0-9][a-z])(?=[a-z0-9]*[g-z])[a-z0-9]{16,}(?![A-Za-z0-9])", 3.44, 3.2),
+    RandomString("random_upper", r"(?<![A-Za-z0-9])(?=[A-Z0-9]*[0-9][A-Z])(?=[A-Z0-9]*[G-Z])[A-Z0-9]{16,}(?![A-Za-z0-9])", 3.38, 3.15),
+    RandomString(
+        "random_mixed",
+        r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])(?=[A-Z0-9]*[a-z])(?=[a-z0-9]*[A-Z])[A-Za-z0-9]{16,}(?![A-Za-z0-9])",
+        3.68,
+        3.45,
+    ),
+)
 
 #: Strings that look random and are no secrets: alphabets and digits in order, and placeholders.
 ALLOWED = r"(?i)abcdefgh|ijklmnop|qrstuvwx|01234567|12345678|example|placeholder|changeme|xxxx|\.\.\."
@@ -95,12 +117,13 @@ def _long_enough(length: int) -> Callable[[Column], Column]:
     return lambda span: F.length(span["body"]) >= length
 
 
-def peak_entropy(value: Column, window: int = WINDOW) -> Column:
+def peak_entropy(value: Column, window: Column | int = WINDOW) -> Column:
     """The highest Shannon entropy of any ``window`` successive characters of an ASCII string.
 
     The state holds one count per character, as the characters of a string, and the
     sum of ``n * log2(n)`` over them. Each step changes two counts.
     """
+    window = F.lit(window) if isinstance(window, int) else window
     chars = F.split(value, "")
     steps = F.arrays_zip(
         chars.alias("enters"), F.concat(F.array_repeat(F.lit(""), window), chars).alias("leaves")
@@ -126,7 +149,7 @@ def peak_entropy(value: Column, window: int = WINDOW) -> Column:
         n = count(left["counts"], move["enters"])
         total = left["sum"] + weight(n + 1) - weight(n)
         seen = state["seen"] + 1
-        bits = F.when(seen >= window, F.log2(F.lit(float(window))) - total / window).otherwise(0.0)
+        bits = F.when(seen >= window, F.log2(window.cast("double")) - total / window).otherwise(0.0)
         return F.struct(
             shift(left["counts"], move["enters"], 1).alias("counts"),
             total.alias("sum"),
@@ -156,14 +179,25 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             F.filter(_spans(text, f.pattern, f.group, f.kind, i), _long_enough(f.length)).alias(f.kind)
             for i, f in enumerate(FORMATS)
         ],
-        *[_spans(text, r.pattern, 0, r.kind, len(FORMATS) + i).alias(r.kind) for i, r in enumerate(RANDOM_STRINGS)],
+        *[
+            _spans(text, r.pattern, 0, r.kind, len(FORMATS) + i).alias(r.kind)
+            for i, r in enumerate(RANDOM_STRINGS + RANDOM_WORDS)
+        ],
     ).withColumn("known", F.array_sort(F.concat(*[F.col(f.kind) for f in FORMATS])))
 
-    def is_new(span: Column) -> Column:
-        return ~F.exists("known", lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
-
-    def looks_random(bits: float) -> Callable[[Column], Column]:
-        return lambda span: is_new(span) & ~span["body"].rlike(allowed) & (peak_entropy(span["body"]) >= bits)
-
-    random = F.concat(*[F.filter(r.kind, looks_random(r.bits)) for r in RANDOM_STRINGS])
-    return scanned.select("doc_id", *[f.kind for f in FORMATS], "known", F.array_sort(F.concat("known", random)).alias("spans"))
+    def random_among(classes: tuple[RandomString, ...], others: str) -> Column:
+        def looks_random(span: Column) -> Column:
+            short = F.length(span["body"]) < WINDOW
+            bits = F.lit(None).cast("double")
+            for r in classes:
+                bits = F.when(span["kind"] == r.kind, F.when(short, r.short_bits).otherwise(r.bits)).otherwise(bits)
+            is_new = ~F.exists(others, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
+            window = F.when(short, SHORT_WINDOW).otherwise(WINDOW)
+            return is_new & ~span["body"].rlike(allowed) & (peak_entropy(span["body"], window) >= bits)
+
+        return F.filter(F.concat(*[F.col(r.kind) for r in classes]), looks_random)
+
+    # A word within a longer string that is a secret as a whole is not reported again.
+    found = scanned.withColumn("found", F.concat("known", random_among(RANDOM_STRINGS, "known")))
+    spans = F.array_sort(F.concat("found", random_among(RANDOM_WORDS, "found")))
+    return found.select("doc_id", *[f.kind for f in FORMATS], "known", spans.alias("spans"))
