@@ -5,7 +5,8 @@ title are found by pattern. A surrogate is derived from the value with a secret
 same value gets the same surrogate everywhere, in any document. It keeps what the type
 demands: a number keeps its separators and leading digit, a card number its check digit, a
 name its gender (from the title) and script. First and last names are replaced on their own,
-so "Ms Ada Berg" and "Ms Berg" still share a name.
+so "Ms Ada Berg" and "Ms Berg" still share a name. Where a document names someone with a
+title, the same full or last name without one is replaced in that document too.
 
 All distinct values of the corpus are checked for collisions: if two values have the same
 surrogate, or a surrogate is itself a value of the corpus, all but the first value draw again.
@@ -31,7 +32,9 @@ IDENTITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<![\d-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?!\d)"
 FEMALE = r"Mrs|Ms|Miss|Mme|Frau|Sra|Señora|Госпожа"
 MALE = r"Mr|Mister|Herr|Monsieur|Sr|Señor|Господин"
-NAME = rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
+NEUTRAL = r"Dr|Doctor|Prof|Professor|Доктор|Профессор"
+TITLES = rf"(?:(?:{FEMALE}|{MALE}|{NEUTRAL})\.? )+"
+NAME = rf"(?<!\p{{L}}){TITLES}\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
 ANY = "|".join(f"(?:{p})" for p in (EMAIL, NETWORK, PHONE, IDENTITY, CARD.replace(r"\1", "[ -]?"), NAME))
 
 #: Syllables of made-up names, by script.
@@ -53,17 +56,37 @@ def _kind(value: Column) -> Column:
     )
 
 
+def _untitled(name: Column) -> Column:
+    return F.regexp_replace(name, f"^{TITLES}", "")
+
+
+def _gender(name: Column) -> Column:
+    """The gender that the titles of a name tell, or ``first`` if they tell none."""
+    titles = F.regexp_extract(name, f"^{TITLES}", 0)
+    return F.when(titles.rlike(rf"(?<!\p{{L}})(?:{FEMALE})(?!\p{{L}})"), "female").when(
+        titles.rlike(rf"(?<!\p{{L}})(?:{MALE})(?!\p{{L}})"), "male"
+    ).otherwise("first")
+
+
+def _pattern(text: Column) -> Column:
+    """``ANY``, and the full and last names that the text has after a title."""
+    people = F.transform(F.regexp_extract_all(text, F.lit(NAME), F.lit(0)), _untitled)
+    full = F.array_join(F.array_distinct(F.filter(people, lambda p: p.contains(" "))), "|")
+    last = F.array_join(F.array_distinct(F.transform(people, lambda p: F.substring_index(p, " ", -1))), "|")
+    names = F.concat_ws("|", F.when(full != "", full), last)
+    return F.when(F.size(people) > 0, F.concat(F.lit(ANY + r"|(?<!\p{L})(?:"), names, F.lit(r")(?!\p{L})"))).otherwise(ANY)
+
+
 def _keys(value: Column) -> Column:
     """What a mention refers to, as ``kind|value`` without the mention's own format; a name has one key per part."""
-    words = F.split(value, " ")
-    gender = F.when(value.rlike(rf"^(?:{FEMALE})\b"), "female").otherwise("male")
+    words = F.split(_untitled(value), " ")
     last = F.concat(F.lit("last|"), F.element_at(words, -1))
-    first = F.concat(gender, F.lit("|"), F.get(words, F.lit(1)))
+    first = F.concat(_gender(value), F.lit("|"), F.get(words, F.lit(0)))
     kind = _kind(value)
     plain = F.when(kind.isin("email", "network"), F.lower(value)).otherwise(F.regexp_replace(value, r"\D", ""))
     return (
         F.when(kind != "name", F.array(F.concat(kind, F.lit("|"), plain)))
-        .when(F.size(words) > 2, F.array(first, last))
+        .when(F.size(words) > 1, F.array(first, last))
         .otherwise(F.array(last))
     )
 
@@ -150,10 +173,16 @@ def _fill(mention: Column, digits: Column) -> Column:
 
 def _render(mention: Column, names: Column) -> Column:
     """The surrogate of a mention in the mention's own format."""
-    found = F.transform(_keys(mention), lambda key: F.element_at(names, key))
+    found = F.transform(_keys(mention), lambda key: F.try_element_at(names, key))
     kind = _kind(mention)
+    # Without a title that tells the gender, the first name is the one it has elsewhere in the document.
+    first = F.substring_index(_untitled(mention), " ", 1)
+    known = [F.try_element_at(names, F.concat(F.lit(f"{gender}|"), first)) for gender in ("female", "male")]
+    own = F.get(found, F.lit(0))
+    given = F.when(F.size(found) > 1, F.when(_gender(mention) == "first", F.coalesce(*known, own)).otherwise(own))
+    titles = F.regexp_extract(mention, f"^{TITLES}", 0)
     return (
-        F.when(kind == "name", F.concat_ws(" ", F.substring_index(mention, " ", 1), F.array_join(found, " ")))
+        F.when(kind == "name", F.concat(titles, F.concat_ws(" ", given, F.element_at(found, -1))))
         .when(kind.isin("email", "network"), F.get(found, F.lit(0)))
         .otherwise(_fill(mention, F.get(found, F.lit(0))))
     )
@@ -165,7 +194,8 @@ def replace_personal_data(docs: DataFrame, secret: str, id_col: str = "doc_id",
     has_any = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
     found = stage(
         texts.where(has_any)
-        .withColumn("mentions", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+        .withColumn("pattern", _pattern(F.col("text")))
+        .withColumn("mentions", F.regexp_extract_all("text", F.col("pattern"), F.lit(0)))
         .withColumn("row", F.monotonically_increasing_id()),
         "personal",
     )
@@ -174,7 +204,7 @@ def replace_personal_data(docs: DataFrame, secret: str, id_col: str = "doc_id",
     per_row = (
         named.join(surrogates, "key").groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("key", "surrogate"))).alias("names"))
     )
-    pieces = F.arrays_zip(F.split("text", ANY, -1).alias("gap"), F.col("mentions").alias("mention"))
+    pieces = F.arrays_zip(F.split("text", F.col("pattern"), -1).alias("gap"), F.col("mentions").alias("mention"))
     written = F.transform(
         pieces,
         lambda p: F.when(p["mention"].isNull(), p["gap"]).otherwise(F.concat(p["gap"], _render(p["mention"], F.col("names")))),

@@ -33,6 +33,17 @@ def test_surrogates_keep_type_and_identity(spark):
     assert surrogates.replace_personal_data(docs.limit(0), "key").collect() == []
 
 
+def test_names_are_replaced_without_their_title_too(spark):
+    # People are made up for the test.
+    texts = ["Ms Ada Berg came. Then Berg left and Ada Berg wrote. Bergen is a town.", "Prof. Dr. Ada Berg spoke, Berg's talk.", "Berg is a hill."]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS)
+    rows = {r["doc_id"]: r for r in surrogates.replace_personal_data(docs, "key").collect()}
+    assert re.fullmatch(r"Ms (\w+) (\w+) came\. Then \2 left and \1 \2 wrote\. Bergen is a town\.", rows[0]["text"]), rows[0]
+    assert re.fullmatch(r"Prof\. Dr\. (\w+) (\w+) spoke, \2's talk\.", rows[1]["text"]), rows[1]
+    assert not re.search(r"Ada|Berg\b", rows[0]["text"] + rows[1]["text"])
+    assert [rows[i]["n_replaced"] for i in range(3)] == [3, 2, 0] and rows[2]["text"] == texts[2]
+
+
 def test_surrogates_never_collide(spark):
     # Numbers keep their leading digit, so ten surrogates exist for four values, which are no candidates themselves.
     keys = spark.createDataFrame([(f"phone|{a}{b}",) for a in (1, 2, 3) for b in range(4)], "key string")
