@@ -27,15 +27,25 @@ from brevity.session import stage
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 NETWORK = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
+HEX = "[0-9A-Fa-f]{1,4}"
+NETWORK6 = (
+    rf"(?<![\w:.])(?:(?:{HEX}:){{7}}{HEX}|(?=[A-Fa-f:]*\d)(?:{HEX}(?::{HEX}){{0,6}})?::(?:{HEX}(?::{HEX}){{0,6}})?(?:(?:\.\d{{1,3}}){{3}})?)(?![\w:])"
+)
 PHONE = r"(?:\+\d{1,3}[ .-]?)(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
+#: Without a country code: three, three and four digits, or an area code that begins with 0.
+NATIONAL = (
+    r"(?<![\w.+-])(?:[2-9]\d{2}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}"
+    r"|0\d{2,4}[ /-](?:\d{5,8}|\d{3,4}[ -]\d{3,4})|0\d(?:[ .]\d{2}){4})(?![\d-]|\.\d)"
+)
 IDENTITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<![\d-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?!\d)"
+CARD_465 = r"(?<![\d-])\d{4}[ -]\d{6}[ -]\d{4,5}(?![\d-])"
 FEMALE = r"Mrs|Ms|Miss|Mme|Frau|Sra|Señora|Госпожа"
 MALE = r"Mr|Mister|Herr|Monsieur|Sr|Señor|Господин"
 NEUTRAL = r"Dr|Doctor|Prof|Professor|Доктор|Профессор"
 TITLES = rf"(?:(?:{FEMALE}|{MALE}|{NEUTRAL})\.? )+"
 NAME = rf"(?<!\p{{L}}){TITLES}\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
-ANY = "|".join(f"(?:{p})" for p in (EMAIL, NETWORK, PHONE, IDENTITY, CARD.replace(r"\1", "[ -]?"), NAME))
+ANY = "|".join(f"(?:{p})" for p in (EMAIL, NETWORK6, NETWORK, PHONE, NATIONAL, IDENTITY, CARD.replace(r"\1", "[ -]?"), CARD_465, NAME))
 
 #: Syllables of made-up names, by script.
 SYLLABLES = {
@@ -48,10 +58,11 @@ ENDINGS = {"latin": ("na", "n"), "cyrillic": ("на", "н")}
 def _kind(value: Column) -> Column:
     return (
         F.when(value.contains("@"), "email")
+        .when(value.contains(":"), "network6")
         .when(value.rlike(r"^\p{L}"), "name")
         .when(value.rlike(f"^{NETWORK}$"), "network")
         .when(value.rlike(f"^{IDENTITY}$"), "identity")
-        .when(value.rlike(r"^[+(]"), "phone")
+        .when(value.rlike(rf"^[+(]|^{NATIONAL}$"), "phone")
         .otherwise("card")
     )
 
@@ -83,7 +94,7 @@ def _keys(value: Column) -> Column:
     last = F.concat(F.lit("last|"), F.element_at(words, -1))
     first = F.concat(_gender(value), F.lit("|"), F.get(words, F.lit(0)))
     kind = _kind(value)
-    plain = F.when(kind.isin("email", "network"), F.lower(value)).otherwise(F.regexp_replace(value, r"\D", ""))
+    plain = F.when(kind.isin("email", "network", "network6"), F.lower(value)).otherwise(F.regexp_replace(value, r"\D", ""))
     return (
         F.when(kind != "name", F.array(F.concat(kind, F.lit("|"), plain)))
         .when(F.size(words) > 1, F.array(first, last))
@@ -129,6 +140,7 @@ def _surrogate(kind: Column, value: Column, noise: Column) -> Column:
     return (
         F.when(kind == "email", F.concat(F.array_join(letters, ""), _draw(noise, 12, 100).cast("string"), F.lit("@example.org")))
         .when(kind == "network", F.concat_ws(".", F.lit("10"), *octets))
+        .when(kind == "network6", F.concat_ws(":", F.lit("fd00"), *[F.substring(noise, 4 * i + 1, 4) for i in range(7)]))
         .when(kind == "card", F.concat(F.substring(numbers, F.lit(1), F.length(value) - 1),
                                        _check_digit(F.substring(numbers, F.lit(1), F.length(value) - 1))))
         .when(kind.isin("phone", "identity"), numbers)
@@ -183,7 +195,7 @@ def _render(mention: Column, names: Column) -> Column:
     titles = F.regexp_extract(mention, f"^{TITLES}", 0)
     return (
         F.when(kind == "name", F.concat(titles, F.concat_ws(" ", given, F.element_at(found, -1))))
-        .when(kind.isin("email", "network"), F.get(found, F.lit(0)))
+        .when(kind.isin("email", "network", "network6"), F.get(found, F.lit(0)))
         .otherwise(_fill(mention, F.get(found, F.lit(0))))
     )
 

@@ -44,6 +44,21 @@ def test_names_are_replaced_without_their_title_too(spark):
     assert [rows[i]["n_replaced"] for i in range(3)] == [3, 2, 0] and rows[2]["text"] == texts[2]
 
 
+def test_numbers_and_addresses_in_other_forms(spark):
+    # Numbers and addresses are made up for the test.
+    forms = {
+        "415-555-0134": r"4\d\d-\d{3}-\d{4}", "415.555.0134": r"4\d\d\.\d{3}\.\d{4}", "030 5550134": r"0\d\d \d{7}",
+        "3782 822463 10005": r"3\d{3} \d{6} \d{5}", "2001:db8::8a2e:370:7334": r"fd00(:[0-9a-f]{4}){7}",
+        "2001:db8:0:0:1:0:0:1": r"fd00(:[0-9a-f]{4}){7}", "::ffff:192.0.2.7": r"fd00(:[0-9a-f]{4}){7}",
+    }
+    plain = "On 01-2024 at 12:30:45 std::vector 3.141.592 was 2024-01-15."
+    docs = spark.createDataFrame([(i, f"It is {t}.", None) for i, t in enumerate(forms)] + [(99, plain, None)], DOCS)
+    rows = {r["doc_id"]: r["text"] for r in surrogates.replace_personal_data(docs, "key").collect()}
+    for i, (value, form) in enumerate(forms.items()):
+        assert re.fullmatch(rf"It is {form}\.", rows[i]) and value not in rows[i], (value, rows[i])
+    assert rows[99] == plain
+
+
 def test_surrogates_never_collide(spark):
     # Numbers keep their leading digit, so ten surrogates exist for four values, which are no candidates themselves.
     keys = spark.createDataFrame([(f"phone|{a}{b}",) for a in (1, 2, 3) for b in range(4)], "key string")
