@@ -7,9 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brevity.llm import bpe, exact_dedup, language, mixing, near_dedup, neighbours, secrets, sharding, surrogates, toxicity
+from brevity.llm import bpe, byte_bpe, exact_dedup, language, mixing, near_dedup, neighbours, secrets, sharding, surrogates, toxicity, whitening
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Key of the surrogates when the environment names none; set SURROGATE_KEY for data that leaves the house.
 SURROGATE_KEY = "unkeyed"
 
@@ -18,9 +19,9 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The vocabulary file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _listed(spans: Column) -> Column:
@@ -101,3 +102,13 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "document.doc_id", (F.col("toxic") >= toxicity.REJECTED).alias("toxic"), F.col("toxic").alias("p_toxic"), F.col("junk").alias("p_junk")
     )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The sixteen leading whitened coordinates of every vector."""
+    return whitening.whiten(read(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def byte_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level token counts of every document, with digests of its ids and of the decoded bytes."""
+    return byte_bpe.encode_documents(read(spark, folder, "documents"), tokenizer_path(BYTE_RANKS), with_ids=False)
