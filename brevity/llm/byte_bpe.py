@@ -6,10 +6,12 @@ in order again:
 
 1. Tasks cut the texts of a block of documents and list the block's distinct words. A
    document becomes a sequence of places in that list, so that a word travels once per
-   block and not once per occurrence.
-2. A shuffle brings equal words of all blocks together, and each distinct word is encoded.
-3. Its ids are decoded by a join with the table of token bytes.
-4. Both are joined back to the lists, and every block puts its documents together.
+   block and not once per occurrence. The list is dealt into rows by a hash of the word.
+2. A shuffle brings the rows of equal hashes of all blocks together, where each distinct
+   word is encoded once. Rows pass one after the other, so that a word of every block
+   fills no memory.
+3. A second shuffle joins the ids back to the blocks, which put their documents together
+   again and join the ids with the table of token bytes to decode them.
 
 The vocabulary is a rank file: a token's bytes in Base64, a space and its rank, which is
 also its id. A word starts as its bytes; of all adjacent pairs that form a token, the one
@@ -28,12 +30,13 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,9 +44,10 @@ from brevity.session import stage
 
 #: What a text is cut into.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Characters and documents of a block.
-BLOCK_CHARACTERS = 4_000_000
-BLOCK_DOCUMENTS = 5_000
+#: Characters of a block, rows into which its words are dealt, and encoded words that a task remembers.
+BLOCK_CHARACTERS = 16_000_000
+WORD_ROWS = 1024
+REMEMBERED = 1_000_000
 
 
 class Cutter:
@@ -81,10 +85,10 @@ def worker_cutter() -> Cutter:
     return Cutter()
 
 
-def read_ranks(docs: DataFrame, path: str) -> DataFrame:
-    """The rank file as a table ``(token binary, id int)``."""
-    fields = F.split("value", " ")
-    return docs.sparkSession.read.text(path).where("value != ''").select(F.unbase64(fields[0]).alias("token"), fields[1].cast("int").alias("id"))
+def read_ranks(docs: DataFrame, path: str) -> dict[bytes, int]:
+    """The tokens of a rank file with their ids, read through Spark so that any file system will do."""
+    lines = docs.sparkSession.read.text(path, wholetext=True).first()[0].splitlines()
+    return {base64.b64decode(token): int(rank) for token, rank in map(str.split, filter(None, lines))}
 
 
 def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -120,60 +124,89 @@ def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[i : following[i]]] for i in range(end) if alive[i]]
 
 
+def pack(places: np.ndarray) -> bytes:
+    """Places of a document's words as compressed bytes; most are small numbers."""
+    return pa.compress(places.astype("<i4").tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes, words: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, words * 4, codec="zstd", asbytes=True), "<i4")
+
+
 def _cut(docs: DataFrame) -> DataFrame:
-    """``(block, doc_id, places, words)``; a block's distinct words are listed in its first row."""
+    """Rows of documents ``(block, doc_id, n_words, packed)`` and of words ``(block, part, places, words)``."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
+    def documents(block: int, ids: pa.Array, places: list[np.ndarray]) -> pa.RecordBatch:
+        none = pa.nulls(len(ids))
+        columns = [
+            pa.array([block] * len(ids), pa.int64()), ids, pa.array([len(p) for p in places], pa.int32()),
+            pa.array(map(pack, places), pa.binary()), none.cast(pa.int32()), none.cast(pa.list_(pa.int32())), none.cast(pa.list_(pa.string())),
+        ]
+        return pa.RecordBatch.from_arrays(columns, names)
+
+    def words(block: int, found: list[str], kind: pa.DataType) -> pa.RecordBatch:
+        parts = np.fromiter((crc32(word.encode()) % WORD_ROWS for word in found), np.int64, len(found))
+        order = np.argsort(parts, kind="stable")
+        present, starts = np.unique(parts[order], return_index=True)
+        ends = pa.array(np.append(starts, len(found)), pa.int32())
+        none = pa.nulls(len(present))
+        columns = [
+            pa.array([block] * len(present), pa.int64()), none.cast(kind), none.cast(pa.int32()), none.cast(pa.binary()),
+            pa.array(present, pa.int32()), pa.ListArray.from_arrays(ends, pa.array(order, pa.int32())),
+            pa.ListArray.from_arrays(ends, pa.array(found, pa.string()).take(pa.array(order))),
+        ]
+        return pa.RecordBatch.from_arrays(columns, names)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        names = ["block", "doc_id", "places", "words"]
         cutter = worker_cutter()
         for batch in batches:
-            texts = batch.column("text")
+            ids, texts = batch.column("doc_id"), batch.column("text")
             start = 0
             while start < batch.num_rows:
-                words: defaultdict[str, int] = defaultdict()
-                words.default_factory = words.__len__
+                known: defaultdict[str, int] = defaultdict()
+                known.default_factory = known.__len__
                 places, characters, at = [], 0, start
-                while at < batch.num_rows and at - start < BLOCK_DOCUMENTS and characters < BLOCK_CHARACTERS:
+                while at < batch.num_rows and characters < BLOCK_CHARACTERS:
                     text = texts[at].as_py() or ""
-                    places.append(np.fromiter(map(words.__getitem__, cutter.words(text)), np.int32))
+                    places.append(np.fromiter(map(known.__getitem__, cutter.words(text)), np.int32))
                     characters += len(text)
                     at += 1
-                lists = [list(words)] + [None] * (at - start - 1)
-                columns = [
-                    pa.array([block] * (at - start), pa.int64()),
-                    batch.column("doc_id").slice(start, at - start),
-                    pa.array(places, pa.list_(pa.int32())),
-                    pa.array(lists, pa.list_(pa.string())),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names)
+                yield documents(block, ids.slice(start, at - start), places)
+                if known:
+                    yield words(block, list(known), ids.type)
                 block += 1
                 start = at
 
-    return docs.mapInArrow(cut, f"block long, doc_id {id_type}, places array<int>, words array<string>")
+    names = ["block", "doc_id", "n_words", "packed", "part", "places", "words"]
+    schema = f"block long, doc_id {id_type}, n_words int, packed binary, part int, places array<int>, words array<string>"
+    return docs.mapInArrow(cut, schema)
 
 
-def encode_words(words: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Add ``ids`` to a table of distinct words ``(word)``."""
-    # The vocabulary has a fixed size, so every worker can hold it.
-    known = words.sparkSession.sparkContext.broadcast({bytes(r["token"]): r["id"] for r in ranks.collect()})
+def encode_words(words: DataFrame, ranks: Broadcast) -> DataFrame:
+    """``(home, places, lengths, ids)``: the ids of all words of a row, one after the other, and how many each has."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = known.value
+        known: dict[str, list[int]] = {}
         for batch in batches:
-            ids = [encode_word(word.encode(), vocabulary) for word in batch.column("word").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
-
-    return words.select("word").mapInArrow(encode, "word string, ids array<int>")
-
-
-def decode(encoded: DataFrame, ranks: DataFrame, key: str) -> DataFrame:
-    """``(key, decoded)``: the bytes of the ids in ``encoded``, whose keys are unique, by a join with the token table."""
-    tokens = F.broadcast(ranks.select("id", F.hex("token").alias("token")))
-    parts = encoded.select(key, F.posexplode("ids").alias("at", "id")).join(tokens, "id")
-    joined = parts.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("at", "token"))).alias("parts"))
-    return joined.select(key, F.unhex(F.array_join(F.transform("parts", lambda p: p["token"]), "")).alias("decoded"))
+            lengths, ids = [], []
+            for row in batch.column("words").to_pylist():
+                if len(known) > REMEMBERED:
+                    known.clear()
+                for word in row:
+                    if word not in known:
+                        known[word] = encode_word(word.encode(), ranks.value)
+                found = [known[word] for word in row]
+                lengths.append([len(f) for f in found])
+                ids.append([i for f in found for i in f])
+            numbers = pa.list_(pa.int32())
+            columns = [batch.column("block"), batch.column("places"), pa.array(lengths, numbers), pa.array(ids, numbers)]
+            yield pa.RecordBatch.from_arrays(columns, ["home", "places", "lengths", "ids"])
+
+    # Rows with the same words follow one another, so what a task has forgotten is rarely needed again.
+    together = words.select("block", "part", "places", "words").repartition("part").sortWithinPartitions("part")
+    return together.mapInArrow(encode, "home long, places array<int>, lengths array<int>, ids array<int>")
 
 
 def encode_documents(
@@ -184,39 +217,45 @@ def encode_documents(
     Returns ``doc_id``, ``n_tokens``, the SHA-256 of the ids in decimal joined by commas
     (``ids_sha256``) and of the decoded bytes (``decoded_sha256``), and on request ``ids``.
     """
-    ranks = read_ranks(docs, rank_file)
+    # The vocabulary has a fixed size, so every worker can hold it.
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(docs, rank_file))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     cut = stage(_cut(texts), "encoding-places")
-    listed = cut.where("words is not null").select(F.col("block").alias("home"), F.posexplode("words").alias("place", "word"))
-    encoded = stage(encode_words(listed.select("word").distinct(), ranks), "encoding-words")
-    known = stage(encoded.join(decode(encoded, ranks, "word"), "word"), "encoding-known-words")
-    found = listed.join(known, "word").select("home", "place", "ids", "decoded")
+    encoded = encode_words(cut.where("part is not null"), ranks)
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string" + (", ids array<int>" if with_ids else "")
 
-    def assemble(members: pa.Table, words: pa.Table) -> pa.Table:
-        words = words.sort_by("place")
-        ids, decoded = words["ids"].to_pylist(), words["decoded"].to_pylist()
+    def assemble(members: pa.Table, rows: pa.Table) -> pa.Table:
+        tokens = {i: token for token, i in ranks.value.items()}
+        words: dict[int, list[int]] = {}
+        for row in rows.to_pylist():
+            start = 0
+            for place, length in zip(row["places"], row["lengths"]):
+                words[place] = row["ids"][start : start + length]
+                start += length
+        ids = [words[place] for place in range(len(words))]
         shown = [",".join(map(str, i)) for i in ids]
+        decoded = [b"".join([tokens[i] for i in word]) for word in ids]
         lengths = np.array([len(i) for i in ids], np.int64)
-        columns: list[list] = [[], [], [], []]
-        for places in members["places"]:
-            order = places.values.to_numpy() if places.is_valid else np.zeros(0, np.int32)
+        counts, id_digests, text_digests, all_ids = [], [], [], []
+        for packed, n_words in zip(members["packed"].to_pylist(), members["n_words"].to_pylist()):
+            order = unpack(packed, n_words)
             at = order.tolist()
-            columns[0].append(int(lengths[order].sum()))
-            columns[1].append(hashlib.sha256(",".join([shown[i] for i in at]).encode()).hexdigest())
-            columns[2].append(hashlib.sha256(b"".join([decoded[i] for i in at])).hexdigest())
+            counts.append(int(lengths[order].sum()))
+            id_digests.append(hashlib.sha256(",".join([shown[i] for i in at]).encode()).hexdigest())
+            text_digests.append(hashlib.sha256(b"".join([decoded[i] for i in at])).hexdigest())
             if with_ids:
-                columns[3].append([token for i in at for token in ids[i]])
+                all_ids.append([token for i in at for token in ids[i]])
         result = {
             "doc_id": members["doc_id"],
-            "n_tokens": pa.array(columns[0], pa.int64()),
-            "ids_sha256": pa.array(columns[1], pa.string()),
-            "decoded_sha256": pa.array(columns[2], pa.string()),
+            "n_tokens": pa.array(counts, pa.int64()),
+            "ids_sha256": pa.array(id_digests, pa.string()),
+            "decoded_sha256": pa.array(text_digests, pa.string()),
         }
         if with_ids:
-            result["ids"] = pa.array(columns[3], pa.list_(pa.int32()))
+            result["ids"] = pa.array(all_ids, pa.list_(pa.int32()))
         return pa.table(result)
 
-    return cut.select("block", "doc_id", "places").groupBy("block").cogroup(found.groupBy("home")).applyInArrow(assemble, schema)
+    documents = cut.where("part is null").select("block", "doc_id", "n_words", "packed")
+    return documents.groupBy("block").cogroup(encoded.groupBy("home")).applyInArrow(assemble, schema)
