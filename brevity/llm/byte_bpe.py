@@ -4,8 +4,8 @@ Texts are cut into words, and all occurrences of a word get the same ids, howeve
 occurs. So the words are taken out with their places, encoded once each, joined back and put
 in order again:
 
-1. Tasks cut the texts of a block of documents and list the block's distinct words. A
-   document becomes a sequence of places in that list, so that a word travels once per
+1. Tasks cut the texts of a block of documents and list the block's distinct words. The
+   documents become a sequence of places in that list, so that a word travels once per
    block and not once per occurrence. The list is dealt into rows by a hash of the word.
 2. A shuffle brings the rows of equal hashes of all blocks together, where each distinct
    word is encoded once. Rows pass one after the other, so that a word of every block
@@ -13,6 +13,9 @@ in order again:
 3. A second shuffle joins the ids back to the blocks, which put their documents together
    again and join the ids with the table of token bytes to decode them.
 
+Places, words and ids are compressed row by row, since a corpus may have about as many
+distinct words as it has kilobytes.
+
 The vocabulary is a rank file: a token's bytes in Base64, a space and its rank, which is
 also its id. A word starts as its bytes; of all adjacent pairs that form a token, the one
 with the lowest rank is merged first, the leftmost among equals.
@@ -26,11 +29,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import pickle
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +50,7 @@ from brevity.session import stage
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters of a block, rows into which its words are dealt, and encoded words that a task remembers.
 BLOCK_CHARACTERS = 16_000_000
-WORD_ROWS = 1024
+WORD_ROWS = 256
 REMEMBERED = 1_000_000
 
 
@@ -124,45 +128,57 @@ def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[i : following[i]]] for i in range(end) if alive[i]]
 
 
-def pack(places: np.ndarray) -> bytes:
-    """Places of a document's words as compressed bytes; most are small numbers."""
-    return pa.compress(places.astype("<i4").tobytes(), codec="zstd", asbytes=True)
+def pack(value: object) -> bytes:
+    return zlib.compress(pickle.dumps(value), 1)
+
+
+def unpack(packed: bytes) -> object:
+    return pickle.loads(zlib.decompress(packed))
+
+
+def number_bytes(numbers: list[int] | np.ndarray) -> np.ndarray:
+    """Numbers as their lowest bytes, then their second bytes and so on, which compresses well."""
+    return np.array(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.copy()
+
+
+def numbers_of(parts: np.ndarray) -> np.ndarray:
+    return parts.T.copy().view("<u4").ravel().astype(np.int64)
 
 
-def unpack(packed: bytes, words: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed, words * 4, codec="zstd", asbytes=True), "<i4")
+def mark_new(places: np.ndarray) -> np.ndarray:
+    """0 where a word occurs for the first time and its place + 1 elsewhere; words are listed as they occur."""
+    highest = np.maximum.accumulate(places)
+    return np.where(np.diff(highest, prepend=-1) > 0, 0, places + 1)
+
+
+def unmark_new(marked: np.ndarray) -> np.ndarray:
+    new = marked == 0
+    return np.where(new, np.cumsum(new), marked) - 1
 
 
 def _cut(docs: DataFrame) -> DataFrame:
-    """Rows of documents ``(block, doc_id, n_words, packed)`` and of words ``(block, part, places, words)``."""
+    """``(block, part, ids, packed)``: a row for the documents of each block, without a part, and rows for its words."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def documents(block: int, ids: pa.Array, places: list[np.ndarray]) -> pa.RecordBatch:
-        none = pa.nulls(len(ids))
-        columns = [
-            pa.array([block] * len(ids), pa.int64()), ids, pa.array([len(p) for p in places], pa.int32()),
-            pa.array(map(pack, places), pa.binary()), none.cast(pa.int32()), none.cast(pa.list_(pa.int32())), none.cast(pa.list_(pa.string())),
-        ]
-        return pa.RecordBatch.from_arrays(columns, names)
-
-    def words(block: int, found: list[str], kind: pa.DataType) -> pa.RecordBatch:
-        parts = np.fromiter((crc32(word.encode()) % WORD_ROWS for word in found), np.int64, len(found))
+    def rows(block: int, ids: pa.Array, places: list[np.ndarray], words: list[str]) -> pa.RecordBatch:
+        parts = np.fromiter((zlib.crc32(word.encode()) % WORD_ROWS for word in words), np.uint8, len(words))
         order = np.argsort(parts, kind="stable")
         present, starts = np.unique(parts[order], return_index=True)
-        ends = pa.array(np.append(starts, len(found)), pa.int32())
-        none = pa.nulls(len(present))
+        documents = ([len(p) for p in places], number_bytes(mark_new(np.concatenate(places))), parts)
+        packed = [pack(documents)] + [pack([words[i] for i in part]) for part in np.split(order, starts[1:]) if len(part)]
         columns = [
-            pa.array([block] * len(present), pa.int64()), none.cast(kind), none.cast(pa.int32()), none.cast(pa.binary()),
-            pa.array(present, pa.int32()), pa.ListArray.from_arrays(ends, pa.array(order, pa.int32())),
-            pa.ListArray.from_arrays(ends, pa.array(found, pa.string()).take(pa.array(order))),
+            pa.array([block] * len(packed), pa.int64()),
+            pa.array([None, *present.tolist()], pa.int32()),
+            pa.ListArray.from_arrays(pa.array([0] + [len(ids)] * len(packed), pa.int32()), ids),
+            pa.array(packed, pa.binary()),
         ]
-        return pa.RecordBatch.from_arrays(columns, names)
+        return pa.RecordBatch.from_arrays(columns, ["block", "part", "ids", "packed"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         cutter = worker_cutter()
         for batch in batches:
-            ids, texts = batch.column("doc_id"), batch.column("text")
+            texts = batch.column("text")
             start = 0
             while start < batch.num_rows:
                 known: defaultdict[str, int] = defaultdict()
@@ -170,43 +186,39 @@ def _cut(docs: DataFrame) -> DataFrame:
                 places, characters, at = [], 0, start
                 while at < batch.num_rows and characters < BLOCK_CHARACTERS:
                     text = texts[at].as_py() or ""
-                    places.append(np.fromiter(map(known.__getitem__, cutter.words(text)), np.int32))
+                    places.append(np.fromiter(map(known.__getitem__, cutter.words(text)), np.int64))
                     characters += len(text)
                     at += 1
-                yield documents(block, ids.slice(start, at - start), places)
-                if known:
-                    yield words(block, list(known), ids.type)
+                ids = pa.concat_arrays([batch.column("doc_id").slice(start, at - start)])
+                yield rows(block, ids, places, list(known))
                 block += 1
                 start = at
 
-    names = ["block", "doc_id", "n_words", "packed", "part", "places", "words"]
-    schema = f"block long, doc_id {id_type}, n_words int, packed binary, part int, places array<int>, words array<string>"
-    return docs.mapInArrow(cut, schema)
+    return docs.mapInArrow(cut, f"block long, part int, ids array<{id_type}>, packed binary")
 
 
 def encode_words(words: DataFrame, ranks: Broadcast) -> DataFrame:
-    """``(home, places, lengths, ids)``: the ids of all words of a row, one after the other, and how many each has."""
+    """``(home, part, encoded)``: for each row of words how many ids each has, and all ids one after the other."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, list[int]] = {}
         for batch in batches:
-            lengths, ids = [], []
-            for row in batch.column("words").to_pylist():
+            encoded = []
+            for packed in batch.column("packed"):
                 if len(known) > REMEMBERED:
                     known.clear()
-                for word in row:
+                words = unpack(packed.as_py())
+                for word in words:
                     if word not in known:
                         known[word] = encode_word(word.encode(), ranks.value)
-                found = [known[word] for word in row]
-                lengths.append([len(f) for f in found])
-                ids.append([i for f in found for i in f])
-            numbers = pa.list_(pa.int32())
-            columns = [batch.column("block"), batch.column("places"), pa.array(lengths, numbers), pa.array(ids, numbers)]
-            yield pa.RecordBatch.from_arrays(columns, ["home", "places", "lengths", "ids"])
+                found = [known[word] for word in words]
+                encoded.append(pack((number_bytes([len(f) for f in found]), number_bytes([i for f in found for i in f]))))
+            columns = [batch.column("block"), batch.column("part"), pa.array(encoded, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["home", "part", "encoded"])
 
     # Rows with the same words follow one another, so what a task has forgotten is rarely needed again.
-    together = words.select("block", "part", "places", "words").repartition("part").sortWithinPartitions("part")
-    return together.mapInArrow(encode, "home long, places array<int>, lengths array<int>, ids array<int>")
+    together = words.select("block", "part", "packed").repartition("part").sortWithinPartitions("part")
+    return together.mapInArrow(encode, "home long, part int, encoded binary")
 
 
 def encode_documents(
@@ -226,36 +238,38 @@ def encode_documents(
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string" + (", ids array<int>" if with_ids else "")
 
-    def assemble(members: pa.Table, rows: pa.Table) -> pa.Table:
+    def assemble(documents: pa.Table, rows: pa.Table) -> pa.Table:
         tokens = {i: token for token, i in ranks.value.items()}
-        words: dict[int, list[int]] = {}
-        for row in rows.to_pylist():
-            start = 0
-            for place, length in zip(row["places"], row["lengths"]):
-                words[place] = row["ids"][start : start + length]
-                start += length
-        ids = [words[place] for place in range(len(words))]
-        shown = [",".join(map(str, i)) for i in ids]
-        decoded = [b"".join([tokens[i] for i in word]) for word in ids]
-        lengths = np.array([len(i) for i in ids], np.int64)
-        counts, id_digests, text_digests, all_ids = [], [], [], []
-        for packed, n_words in zip(members["packed"].to_pylist(), members["n_words"].to_pylist()):
-            order = unpack(packed, n_words)
+        lengths, marked, parts = unpack(documents["packed"][0].as_py())
+        # Rows list their words in the order of the block, so the n-th word of a part is the n-th in its row.
+        words: list[list[int]] = [[]] * len(parts)
+        places = iter(np.argsort(parts, kind="stable").tolist())
+        for row in rows.sort_by("part")["encoded"]:
+            counts, ids = map(numbers_of, unpack(row.as_py()))
+            ends = np.cumsum(counts).tolist()
+            ids = ids.tolist()
+            for low, high in zip([0, *ends], ends):
+                words[next(places)] = ids[low:high]
+        shown = [",".join(map(str, word)) for word in words]
+        decoded = [b"".join([tokens[i] for i in word]) for word in words]
+        n_ids = np.array([len(word) for word in words], np.int64)
+        results: list[list] = [[], [], [], []]
+        for order in np.split(unmark_new(numbers_of(marked)), np.cumsum(lengths)[:-1]):
             at = order.tolist()
-            counts.append(int(lengths[order].sum()))
-            id_digests.append(hashlib.sha256(",".join([shown[i] for i in at]).encode()).hexdigest())
-            text_digests.append(hashlib.sha256(b"".join([decoded[i] for i in at])).hexdigest())
+            results[0].append(int(n_ids[order].sum()))
+            results[1].append(hashlib.sha256(",".join([shown[i] for i in at]).encode()).hexdigest())
+            results[2].append(hashlib.sha256(b"".join([decoded[i] for i in at])).hexdigest())
             if with_ids:
-                all_ids.append([token for i in at for token in ids[i]])
-        result = {
-            "doc_id": members["doc_id"],
-            "n_tokens": pa.array(counts, pa.int64()),
-            "ids_sha256": pa.array(id_digests, pa.string()),
-            "decoded_sha256": pa.array(text_digests, pa.string()),
+                results[3].append([token for i in at for token in words[i]])
+        columns = {
+            "doc_id": documents["ids"].combine_chunks().flatten(),
+            "n_tokens": pa.array(results[0], pa.int64()),
+            "ids_sha256": pa.array(results[1], pa.string()),
+            "decoded_sha256": pa.array(results[2], pa.string()),
         }
         if with_ids:
-            result["ids"] = pa.array(all_ids, pa.list_(pa.int32()))
-        return pa.table(result)
+            columns["ids"] = pa.array(results[3], pa.list_(pa.int32()))
+        return pa.table(columns)
 
-    documents = cut.where("part is null").select("block", "doc_id", "n_words", "packed")
+    documents = cut.where("part is null").select("block", "ids", "packed")
     return documents.groupBy("block").cogroup(encoded.groupBy("home")).applyInArrow(assemble, schema)
