@@ -28,6 +28,7 @@ text are not read, whatever their names. A word may be as long as a text.
 from __future__ import annotations
 
 import base64
+import bz2
 import hashlib
 import pickle
 import zlib
@@ -50,7 +51,7 @@ from brevity.session import stage
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters of a block, rows into which its words are dealt, and encoded words that a task remembers.
 BLOCK_CHARACTERS = 16_000_000
-WORD_ROWS = 256
+WORD_ROWS = 64
 REMEMBERED = 1_000_000
 
 
@@ -129,20 +130,12 @@ def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 def pack(value: object) -> bytes:
-    return zlib.compress(pickle.dumps(value), 1)
+    """A value as compressed bytes. Of the usual methods this one leaves the least of word sequences."""
+    return bz2.compress(pickle.dumps(value))
 
 
 def unpack(packed: bytes) -> object:
-    return pickle.loads(zlib.decompress(packed))
-
-
-def number_bytes(numbers: list[int] | np.ndarray) -> np.ndarray:
-    """Numbers as their lowest bytes, then their second bytes and so on, which compresses well."""
-    return np.array(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.copy()
-
-
-def numbers_of(parts: np.ndarray) -> np.ndarray:
-    return parts.T.copy().view("<u4").ravel().astype(np.int64)
+    return pickle.loads(bz2.decompress(packed))
 
 
 def mark_new(places: np.ndarray) -> np.ndarray:
@@ -164,7 +157,7 @@ def _cut(docs: DataFrame) -> DataFrame:
         parts = np.fromiter((zlib.crc32(word.encode()) % WORD_ROWS for word in words), np.uint8, len(words))
         order = np.argsort(parts, kind="stable")
         present, starts = np.unique(parts[order], return_index=True)
-        documents = ([len(p) for p in places], number_bytes(mark_new(np.concatenate(places))), parts)
+        documents = ([len(p) for p in places], mark_new(np.concatenate(places)).astype(">u4"), parts)
         packed = [pack(documents)] + [pack([words[i] for i in part]) for part in np.split(order, starts[1:]) if len(part)]
         columns = [
             pa.array([block] * len(packed), pa.int64()),
@@ -212,7 +205,7 @@ def encode_words(words: DataFrame, ranks: Broadcast) -> DataFrame:
                     if word not in known:
                         known[word] = encode_word(word.encode(), ranks.value)
                 found = [known[word] for word in words]
-                encoded.append(pack((number_bytes([len(f) for f in found]), number_bytes([i for f in found for i in f]))))
+                encoded.append(pack((np.array([len(f) for f in found], np.uint32), np.array([i for f in found for i in f], np.uint32))))
             columns = [batch.column("block"), batch.column("part"), pa.array(encoded, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["home", "part", "encoded"])
 
@@ -245,7 +238,7 @@ def encode_documents(
         words: list[list[int]] = [[]] * len(parts)
         places = iter(np.argsort(parts, kind="stable").tolist())
         for row in rows.sort_by("part")["encoded"]:
-            counts, ids = map(numbers_of, unpack(row.as_py()))
+            counts, ids = unpack(row.as_py())
             ends = np.cumsum(counts).tolist()
             ids = ids.tolist()
             for low, high in zip([0, *ends], ends):
@@ -254,7 +247,7 @@ def encode_documents(
         decoded = [b"".join([tokens[i] for i in word]) for word in words]
         n_ids = np.array([len(word) for word in words], np.int64)
         results: list[list] = [[], [], [], []]
-        for order in np.split(unmark_new(numbers_of(marked)), np.cumsum(lengths)[:-1]):
+        for order in np.split(unmark_new(marked.astype(np.int64)), np.cumsum(lengths)[:-1]):
             at = order.tolist()
             results[0].append(int(n_ids[order].sum()))
             results[1].append(hashlib.sha256(",".join([shown[i] for i in at]).encode()).hexdigest())
