@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Topic names and their numeric labels, in label order 1..8.
@@ -66,8 +68,8 @@ def _label_of(field: Column) -> Column:
     return F.try_element_at(topic_label_map(), F.lower(field))
 
 
-def parse_labeled(lines: DataFrame) -> DataFrame:
-    """Valid ``label:text`` lines as ``(line_no, label, text)``.
+def parse_labeled(lines: DataFrame, keep: Sequence[str] = ("line_no",)) -> DataFrame:
+    """Valid ``label:text`` lines as ``(line_no, label, text)``, or with other columns to ``keep``.
 
     The label field is the text before the first colon, lower-cased but not
     trimmed; the text runs from the first colon to the next one (so a URL is
@@ -78,7 +80,7 @@ def parse_labeled(lines: DataFrame) -> DataFrame:
     label = _label_of(F.col("_label_field"))
     valid = label.isNotNull() & F.col("_rest").rlike("[^:]")
     return f.where(valid).select(
-        "line_no",
+        *keep,
         label.alias("label"),
         F.substring_index(F.col("_rest"), ":", 1).alias("text"),
     )
@@ -126,6 +128,14 @@ def write_lines(df: DataFrame, path: str, partition_by: str | None = None, num_f
     writer.text(path)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as lines ``(value, ...)`` with the columns that the folder names hold.
+
+    Only line feeds end a line, so a carriage return before one stays part of it, as when the lines were written.
+    """
+    return spark.read.option("lineSep", "\n").text(path)
+
+
 # Reference SQL (DuckDB) for the corpus queries, over views ``snippet_lines`` and ``topic_lines``.
 RELABEL_CORPUS_SQL = """
 SELECT line_no, source_file,

@@ -12,7 +12,7 @@ rows before they are summed.
 Ranking within a window uses ``row_number`` with a filter, which Catalyst
 plans as a ``WindowGroupLimit`` on both sides of the shuffle, so only the
 first ``k`` rows of every window and partition cross the network. Leaderboards
-also need the number of all tags of a window and take both from one shuffle.
+also need the number of all tags of a window and take both from groups of tags.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ SLIDE_SECONDS = 8
 TOP_K = 10
 # Length of a time block in windows. Longer blocks copy fewer panes, shorter ones spread a tag wider.
 BLOCK_WINDOWS = 4
+# Groups in which the tags of a window are ranked before they meet.
+TAG_GROUPS = 16
 
 
 def tag_occurrences(posts: DataFrame, time_col: str = "received_at") -> DataFrame:
@@ -135,11 +137,63 @@ def window_totals(counts: DataFrame) -> DataFrame:
 
 
 def leaderboards(counts: DataFrame, k: int = TOP_K, by: Sequence[str] = ("window_end",)) -> DataFrame:
-    """Top ``k`` per window with the window's distinct-tag ``total``, both from one sort of the window."""
-    ranked = rank_tags(counts, by).withColumn("total", F.count(F.lit(1)).over(Window.partitionBy(*by)))
+    """Top ``k`` per window with the window's distinct-tag ``total``.
+
+    Tags are ranked and counted within groups first, and only the first ``k`` of each group
+    meet in their window, so no task receives all tags of a window.
+    """
+    grouped = counts.withColumn("_group", F.pmod(F.hash("tag"), F.lit(TAG_GROUPS)))
+    within = Window.partitionBy(*by, "_group")
+    leaders = (
+        grouped.withColumn("_place", F.row_number().over(within.orderBy(F.desc("n"), F.asc("tag"))))
+        .withColumn("_tags", F.count(F.lit(1)).over(within))
+        .where(F.col("_place") <= k)
+    )
+    # Each group's first tag carries the number of its tags.
+    total = F.sum(F.when(F.col("_place") == 1, F.col("_tags")).otherwise(0)).over(Window.partitionBy(*by))
+    ranked = rank_tags(leaders, by).withColumn("total", total)
     return ranked.where(F.col("rank") <= k).select(*by, "rank", "tag", "n", "total")
 
 
+def window_growth(
+    panes: DataFrame, window_seconds: int = WINDOW_SECONDS, slide_seconds: int = SLIDE_SECONDS
+) -> DataFrame:
+    """Counts of every window next to those of the window before it: ``(window_end, tag, n, n_before)``.
+
+    A pane adds to ``n`` in the windows that contain it and to ``n_before`` in as many later
+    ones, so both come from one pass over the pane counts ``(pane, tag, c)``. As with single
+    windows, panes are dealt out by tag and time block before they are spread over windows.
+    """
+    if window_seconds % slide_seconds:
+        raise ValueError("the window length must be a multiple of the slide")
+    per_window = window_seconds // slide_seconds
+    block = BLOCK_WINDOWS * per_window
+    first, last = F.col("pane") + 1, F.col("pane") + 2 * per_window
+    blocks = F.sequence(F.floor(first / block), F.floor(last / block))
+    dealt = panes.select("pane", "tag", "c", F.explode(blocks).alias("block")).repartition("tag", "block")
+    ends = F.sequence(F.greatest(first, F.col("block") * block), F.least(last, F.col("block") * block + (block - 1)))
+    inside = F.col("end_unit") - F.col("pane") <= per_window
+    return (
+        dealt.select("pane", "tag", "block", "c", F.explode(ends).alias("end_unit"))
+        .groupBy("tag", "block", "end_unit")
+        .agg(
+            F.sum(F.when(inside, F.col("c")).otherwise(0)).alias("n"),
+            F.sum(F.when(inside, 0).otherwise(F.col("c"))).alias("n_before"),
+        )
+        .select(unit_start("end_unit", slide_seconds).alias("window_end"), "tag", "n", "n_before")
+    )
+
+
+def rising(growth: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` tags of every window that grew most: ``(window_end, rank, tag, n, n_before)``.
+
+    Only tags used more often than in the window before are ranked, by how much more.
+    """
+    order = Window.partitionBy("window_end").orderBy(F.desc(F.col("n") - F.col("n_before")), F.asc("tag"))
+    ranked = growth.where(F.col("n") > F.col("n_before")).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("window_end", "rank", "tag", "n", "n_before")
+
+
 def report_lines(board: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """The printed report as rows ``(window_end, line_no, line)``.
 
@@ -295,3 +349,15 @@ SELECT window_end, rank, tag, n, total FROM (
          count(*) OVER (PARTITION BY window_end) AS total
   FROM counts) WHERE rank <= 10
 """
+
+RISING_HASHTAGS_SQL = _OCCURRENCES_SQL + """,
+counts AS (
+  SELECT (epoch_us(received_at) // 8000000 + j) * 8 AS end_s, tag,
+         count(*) FILTER (WHERE j <= 75) AS n, count(*) FILTER (WHERE j > 75) AS n_before
+  FROM occ CROSS JOIN range(1, 151) AS r(j)
+  GROUP BY ALL
+)
+SELECT to_timestamp(end_s) AS window_end, rank, tag, n, n_before FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY end_s ORDER BY n - n_before DESC, tag) AS INTEGER) AS rank
+  FROM counts WHERE n > n_before) WHERE rank <= 10
+"""

@@ -22,6 +22,8 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.classification import (
     LogisticRegression,
@@ -38,7 +40,7 @@ from pyspark.sql import types as T
 from brevity import session as sess
 from brevity.functions.hashing import java_bucket_arrays
 from brevity.functions.stemmer import stem_tokens
-from brevity.functions.tokens import slang_map, stop_words, tokenize
+from brevity.functions.tokens import expand_slang, remove_stopwords, slang_map, split_tokens, stop_words, tokenize
 from brevity.functions.vectors import vector_parts
 from brevity.operators.corpus import parse_labeled, split_of, topic_name_map
 
@@ -225,6 +227,36 @@ def featurized_corpus(lines: DataFrame, featurizer: Featurizer) -> DataFrame:
     return featurizer.featurize(labelled_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def featurized_files(lines: DataFrame, featurizer: Featurizer) -> DataFrame:
+    """As ``featurized_corpus``, for lines ``(value, split)`` of text files, which have no numbers."""
+    return featurizer.featurize(parse_labeled(lines, keep=("split",))).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def stems_in_both_orders(lines: DataFrame, featurizer: Featurizer) -> DataFrame:
+    """``(line_no, label, stems, stems_first)``: slang and stop words treated before stemming, and after it."""
+    prepared = tokenize(F.col("text"), featurizer.lexicon, featurizer.stops)
+    stemmed = expand_slang(stem_tokens(split_tokens("text")), featurizer.lexicon)
+    return lines.select(
+        "line_no", "label", stem_tokens(prepared).alias("stems"), remove_stopwords(stemmed, featurizer.stops).alias("stems_first")
+    )
+
+
+def compare_buckets(lists: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
+    """Add the number of hash buckets that either token list fills, and of those with different counts."""
+
+    @F.pandas_udf("n_buckets long, n_changed long")
+    def compare(one: pd.Series, other: pd.Series) -> pd.DataFrame:
+        rows = []
+        for a, b in zip(one, other):
+            filled = np.union1d(a, b)
+            differ = [np.bincount(np.searchsorted(filled, x), minlength=len(filled)) for x in (a, b)]
+            rows.append((len(filled), np.count_nonzero(differ[0] != differ[1])))
+        return pd.DataFrame(rows, columns=["n_buckets", "n_changed"])
+
+    buckets = [java_bucket_arrays(c, num_buckets) for c in ("stems", "stems_first")]
+    return lists.withColumn("_found", compare(*buckets)).select(*lists.columns, "_found.*")
+
+
 def nb_parameters(spark: SparkSession, model: TopicModel) -> DataFrame:
     """``(label, bucket, prior, theta)`` for every class and bucket of a naive Bayes model."""
     pi = model.classifier.pi.toArray()
@@ -244,6 +276,59 @@ def nb_parameters(spark: SparkSession, model: TopicModel) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def strongest_buckets(model: TopicModel, k: int) -> list[tuple[float, int, int, float]]:
+    """``(label, rank, bucket, theta)``: each topic's ``k`` buckets of the highest probability.
+
+    Only buckets seen in training count. Probabilities within ``TIE_TOLERANCE`` of each other
+    are ties, in which the lower bucket comes first.
+    """
+    seen = np.flatnonzero(np.array(model.idf.docFreq) > 0)
+    rows = []
+    for label, theta in zip(model.labels, model.classifier.theta.toArray()):
+        order = seen[np.argsort(-theta[seen], kind="stable")]
+        values = theta[order]
+        # A group of ties starts where a value is clearly below the one before it.
+        group = np.concatenate([[0], np.cumsum(values[:-1] - values[1:] > np.abs(values[:-1]) * TIE_TOLERANCE)]) if len(order) else order
+        best = order[np.lexsort((order, group))][:k]
+        rows += [(float(label), rank, int(bucket), float(theta[bucket])) for rank, bucket in enumerate(best, start=1)]
+    return rows
+
+
+def topic_top_terms(featurized: DataFrame, model: TopicModel, k: int = 20) -> DataFrame:
+    """The words behind what a naive Bayes model has learned: ``(label, rank, bucket, theta, terms)``.
+
+    Hashing forgets the words, so an index from buckets to the distinct words of the training
+    lines is built for the strongest buckets of all topics, at most ``k`` per topic.
+    """
+    spark = featurized.sparkSession
+    strongest = spark.createDataFrame(strongest_buckets(model, k), "label double, rank int, bucket int, theta double")
+    words = featurized.where(F.col("split") == "train").select(F.explode("tokens").alias("term")).distinct()
+    buckets = java_bucket_arrays(F.array("term"), model.featurizer.num_buckets)
+    index = (
+        words.select("term", buckets[0].alias("bucket"))
+        .join(F.broadcast(strongest.select("bucket").distinct()), "bucket")
+        .groupBy("bucket")
+        .agg(F.sort_array(F.collect_list("term")).alias("terms"))
+    )
+    return strongest.join(index, "bucket").select("label", "rank", "bucket", "theta", "terms")
+
+
+def per_class_report(scored: DataFrame) -> DataFrame:
+    """``(label, n, predicted, correct, precision, recall)`` for every label that a scored line truly has."""
+    cells = scored.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("c"))
+    # Each cell adds to the row of its true label and to that of its prediction.
+    right = F.when(F.col("label") == F.col("prediction"), F.col("c")).otherwise(0)
+    none = F.lit(0).cast("long")
+    sides = F.array(
+        F.struct(F.col("label").alias("of"), F.col("c").alias("n"), none.alias("predicted"), right.cast("long").alias("correct")),
+        F.struct(F.col("prediction").alias("of"), none.alias("n"), F.col("c").alias("predicted"), none.alias("correct")),
+    )
+    sums = cells.select(F.inline(sides)).groupBy(F.col("of").alias("label"))
+    report = sums.agg(*[F.sum(c).alias(c) for c in ("n", "predicted", "correct")]).where("n > 0")
+    precision = F.when(F.col("predicted") == 0, 0.0).otherwise(F.try_divide("correct", "predicted"))
+    return report.withColumn("precision", precision).withColumn("recall", F.col("correct") / F.col("n"))
+
+
 def lr_coefficients(spark: SparkSession, model: TopicModel) -> DataFrame:
     """``(class, bucket, coefficient)`` for the non-zero coefficients of a logistic model."""
     mat = model.classifier.coefficientMatrix.toArray()

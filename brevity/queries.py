@@ -14,7 +14,7 @@ from brevity.functions import tokens
 from brevity import session as sess
 from brevity.functions.vectors import vector_parts
 from brevity.operators import collector, corpus, filters, logs, sketches, trends
-from brevity.plans import points, topics
+from brevity.plans import points, topics, validation
 from brevity.streaming import collector as stream_collector
 from brevity.streaming import feed, ingest, scoring, trending
 from brevity.sources import tables
@@ -102,6 +102,11 @@ def approx_trending_top_k(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_top_k(tables.posts(spark, folder))
 
 
+def rising_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten tags of every window that grew most over the window before: ``(window_end, rank, tag, n, n_before)``."""
+    return trends.rising(trends.window_growth(trends.pane_counts(trends.tag_occurrences(tables.posts(spark, folder)))))
+
+
 # --------------------------------------------------------------------------- filters
 
 
@@ -323,6 +328,34 @@ def nb_class_precision(spark: SparkSession, folder: str) -> DataFrame:
     return topics.class_precision(_nb_scored(spark, folder, stem=False))
 
 
+def topic_top_terms(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """Each topic's strongest hash buckets with the training words behind them: ``(label, rank, bucket, theta, terms)``."""
+    featurized, model = _nb(spark, folder, stem=False)
+    return topics.topic_top_terms(featurized, model, k)
+
+
+def cross_validate_classifiers(spark: SparkSession, folder: str, folds: int = validation.FOLDS) -> DataFrame:
+    """Both classifiers in every fold: ``(model, fold, n, correct, accuracy)``; the means are written to a table."""
+    by_fold = sess.stage(validation.cross_validate(_corpus(spark, folder, stem=True), folds=folds), "cross-validation")
+    sess.stage(validation.mean_accuracy(by_fold), "mean-accuracy")
+    return by_fold
+
+
+def stop_word_stems(spark: SparkSession, folder: str) -> DataFrame:
+    """How removing stop words before stemming differs from stemming first, line by line.
+
+    ``(line_no, label, stems, stems_first, n_buckets, n_changed)``; the share of changed
+    buckets over all lines is written to a table.
+    """
+    feat = _featurizer(spark, folder, stem=False)
+    lines = topics.labelled_lines(tables.topic_lines(spark, folder))
+    both = topics.stems_in_both_orders(lines, feat)
+    compared = sess.stage(topics.compare_buckets(both, feat.num_buckets), "stop-word-stems")
+    share = F.try_divide(F.sum("n_changed"), F.sum("n_buckets")).alias("changed_share")
+    sess.stage(compared.agg(share), "stop-word-stems-share")
+    return compared
+
+
 def topic_model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Test-line predictions of a naive Bayes model saved and loaded back: ``(line_no, prediction)``."""
     featurized, model = _nb(spark, folder, stem=False)
@@ -386,6 +419,24 @@ def classify_raw_snippets(spark: SparkSession, folder: str) -> DataFrame:
     return topics.accuracy_by_split(model.score(featurized))
 
 
+def evaluate_test_snippets(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on the raw training file, evaluate on the test file: ``(label, n, predicted, correct, precision, recall)``.
+
+    Both files are relabelled and written as text, which is what training and testing read.
+    The overall accuracy is written to a table.
+    """
+    raw = tables.snippet_lines(spark, folder).where(F.col("source_file").isin("train.txt", "test.txt"))
+    out = sess.scratch_dir(spark, "relabelled-snippets")
+    corpus.write_lines(corpus.relabel(raw), out, partition_by="source_file")
+    split = F.when(F.col("source_file") == "train.txt", "train").otherwise("test")
+    feat = _featurizer(spark, folder, stem=True)
+    featurized = topics.featurized_files(corpus.read_lines(spark, out).withColumn("split", split), feat)
+    scored = topics.fit_topic_model(featurized, feat).score(featurized.where(F.col("split") == "test"))
+    report = sess.stage(topics.per_class_report(scored), "test-snippets")
+    sess.stage(report.agg(F.try_divide(F.sum("correct"), F.sum("n")).alias("accuracy")), "test-snippets-accuracy")
+    return report
+
+
 # --------------------------------------------------------------------------- points and forests
 
 
@@ -498,6 +549,38 @@ def post_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingested(spark, root).select(*cols)
 
 
+def rising_hashtags_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The tags that are taking off, from the feed read as a stream: ``(window_end, rank, tag, n, n_before)``."""
+    out = _leaderboard_job(spark, folder, "rising", output="rising")
+    return out.select("window_end", "rank", "tag", "n", "n_before")
+
+
+def publish_topic_model(spark: SparkSession, folder: str, path: str, stem: bool = True) -> None:
+    """The training run: fit the naive Bayes topic model and save it with its idf weights for later runs."""
+    featurized, model = _nb(spark, folder, stem=stem)
+    model.save(spark, path)
+    featurized.unpersist()
+
+
+def load_topic_model(spark: SparkSession, folder: str, path: str) -> topics.TopicModel:
+    """A published model, with the lexicons of ``folder``."""
+    return topics.TopicModel.load(spark, path, tables.slang_terms(spark, folder), tables.stop_terms(spark, folder))
+
+
+def trending_topics(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """English posts per topic in every sliding window of the feed stream: ``(window_end, topic, n, total)``.
+
+    Posts are classified with the published model at ``model_path``; without one a training
+    run publishes it first.
+    """
+    if model_path is None:
+        model_path = sess.scratch_dir(spark, "published-topic-model")
+        publish_topic_model(spark, folder, model_path)
+    model = load_topic_model(spark.newSession(), folder, model_path)
+    out = _leaderboard_job(spark, folder, "topics", output="counts", items=lambda posts: scoring.post_topics(model, posts))
+    return scoring.with_window_totals(out)
+
+
 def score_post_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Train the stemmed naive Bayes topic model, save it, then score English posts from the feed stream."""
     featurized, model = _nb(spark, folder, stem=True)

@@ -110,6 +110,12 @@ def write_text_file(spark: SparkSession, path: str, content: str) -> None:
         out.close()
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to a new folder under the checkpoint root and read it back.
 
