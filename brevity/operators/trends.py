@@ -209,6 +209,13 @@ def report_lines(board: DataFrame, window_seconds: int = WINDOW_SECONDS) -> Data
     return board.select("window_end", F.inline(lines))
 
 
+def write_report(lines: DataFrame, path: str) -> None:
+    """Write report lines as text, in order of windows and lines, each after its window's end."""
+    end = F.date_format("window_end", "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    ordered = lines.orderBy("window_end", "line_no")
+    ordered.select(F.concat_ws("\t", end, "line").alias("value")).write.mode("overwrite").text(path)
+
+
 def multi_horizon_leaderboards(
     posts: DataFrame,
     horizons: tuple[int, ...] = (60, 10),

@@ -47,6 +47,8 @@ from brevity.operators.corpus import parse_labeled, split_of, topic_name_map
 NUM_BUCKETS = 10_000
 MIN_DOC_FREQ = 3
 SMOOTHING = 1.0
+# Lines in a job's preview.
+PREVIEW = 4
 # Scores within this relative distance of the best count as tied; ties go to
 # the lowest label.
 TIE_TOLERANCE = 1e-9
@@ -90,6 +92,13 @@ def labelled_lines(lines: DataFrame) -> DataFrame:
     return parse_labeled(lines).withColumn("split", split_of("line_no"))
 
 
+def preview(featurized: DataFrame) -> DataFrame:
+    """The first lines with their hashed term counts: ``(line_no, label, buckets, counts)``."""
+    counts = vector_parts("tf_vec")
+    first = featurized.orderBy("line_no").limit(PREVIEW)
+    return first.select("line_no", "label", counts["indices"].alias("buckets"), counts["values"].alias("counts"))
+
+
 def term_frequencies(featurized: DataFrame) -> DataFrame:
     """Long form ``(line_no, split, label, bucket, tf)``, one row per line and bucket."""
     counts = vector_parts("tf_vec")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from brevity.functions import tokens
 from brevity import session as sess
-from brevity.functions.vectors import vector_parts
 from brevity.operators import collector, corpus, filters, logs, sketches, trends
 from brevity.plans import points, topics, validation
 from brevity.streaming import collector as stream_collector
@@ -59,9 +58,11 @@ def trending_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trend_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The text report per window: ``(window_end, line_no, line)``."""
+    """The text report per window, which is also written as text: ``(window_end, line_no, line)``."""
     board = trends.leaderboards(trends.sliding_tag_counts(tables.posts(spark, folder)))
-    return trends.report_lines(board)
+    lines = sess.stage(trends.report_lines(board), "trend-report")
+    trends.write_report(lines, sess.scratch_dir(spark, "trend-report-text"))
+    return lines
 
 
 def multi_horizon_trends(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,11 +274,8 @@ def tfidf(spark: SparkSession, folder: str) -> DataFrame:
 def hashed_points_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first four valid lines with their hashed term counts: ``(line_no, label, buckets, counts)``."""
     feat = _featurizer(spark, folder, stem=False)
-    first = topics.labelled_lines(tables.topic_lines(spark, folder)).orderBy("line_no").limit(4)
-    counts = vector_parts("tf_vec")
-    return feat.featurize(first).select(
-        "line_no", "label", counts["indices"].alias("buckets"), counts["values"].alias("counts")
-    )
+    first = topics.labelled_lines(tables.topic_lines(spark, folder)).orderBy("line_no").limit(topics.PREVIEW)
+    return topics.preview(feat.featurize(first))
 
 
 def export_tfidf_training_set(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,18 +355,31 @@ def stop_word_stems(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Test-line predictions of a naive Bayes model saved and loaded back: ``(line_no, prediction)``."""
-    featurized, model = _nb(spark, folder, stem=False)
+    """Test lines scored with a published naive Bayes model: ``(line_no, prediction)``.
+
+    A training run publishes the model; scoring starts from a new session, which knows of
+    the model only what was saved.
+    """
     path = sess.scratch_dir(spark, "topic-model")
-    model.save(spark, path)
-    loaded = topics.TopicModel.load(spark, path, tables.slang_terms(spark, folder), tables.stop_terms(spark, folder))
-    test = featurized.where(F.col("split") == "test")
-    return loaded.score(test).select("line_no", "prediction")
+    publish_topic_model(spark, folder, path, stem=False)
+    return score_test_lines(spark.newSession(), folder, path)
+
+
+def score_test_lines(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """The scoring run: predictions of the model saved at ``path`` for the test lines, ``(line_no, prediction)``."""
+    model = load_topic_model(spark, folder, path)
+    test = topics.labelled_lines(tables.topic_lines(spark, folder)).where(F.col("split") == "test")
+    return model.score(model.featurizer.featurize(test)).select("line_no", "prediction")
 
 
 def classify_topics_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole topic job with stemming and naive Bayes: ``(split, n, correct, accuracy)``."""
-    return topics.accuracy_by_split(_nb_scored(spark, folder, stem=True))
+    """The whole topic job with stemming and naive Bayes: ``(split, n, correct, accuracy)``.
+
+    The job first writes a preview of four hashed lines.
+    """
+    featurized, model = _nb(spark, folder, stem=True)
+    sess.stage(topics.preview(featurized), "topic-job-preview")
+    return topics.accuracy_by_split(model.score(featurized))
 
 
 def _lr(spark: SparkSession, folder: str):
@@ -396,15 +407,13 @@ def logreg_classify(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def logreg_model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Test predictions before and after saving the logistic model: ``(line_no, prediction, prediction_before)``."""
+    """Test predictions before saving the logistic model and after: ``(line_no, prediction, prediction_before)``."""
     featurized, model = _lr(spark, folder)
-    test = featurized.where(F.col("split") == "test")
-    before = model.score(test).select("line_no", F.col("prediction").alias("prediction_before"))
+    before = model.score(featurized.where(F.col("split") == "test")).select("line_no", F.col("prediction").alias("prediction_before"))
+    before = sess.stage(before, "logistic-predictions")
     path = sess.scratch_dir(spark, "logistic-model")
     model.save(spark, path)
-    loaded = topics.TopicModel.load(spark, path, tables.slang_terms(spark, folder), tables.stop_terms(spark, folder))
-    after = loaded.score(test).select("line_no", "prediction")
-    return after.join(before, "line_no")
+    return score_test_lines(spark.newSession(), folder, path).join(before, "line_no")
 
 
 def classify_raw_snippets(spark: SparkSession, folder: str) -> DataFrame:
@@ -452,9 +461,14 @@ def vector_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forest_regression(spark: SparkSession, folder: str) -> DataFrame:
-    """Forest predictions for the held-out points: ``(point_id, label, prediction)``."""
-    _, _, scored = points.forest_job(tables.feature_points(spark, folder))
-    return scored.select("point_id", "label", "prediction")
+    """Forest predictions for the held-out points: ``(point_id, label, prediction)``.
+
+    The job also writes a report: 20 of the scored points, their RMSE and the learned trees.
+    """
+    model, _, scored = points.forest_job(tables.feature_points(spark, folder))
+    scored = sess.stage(scored.select("point_id", "label", "prediction"), "forest-predictions")
+    points.write_job_report(scored, sess.scratch_dir(spark, "forest-report"), model.stages[-1])
+    return scored
 
 
 def forest_rmse(spark: SparkSession, folder: str) -> DataFrame:
@@ -470,13 +484,18 @@ def forest_describe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_forest_regression(spark: SparkSession, folder: str) -> DataFrame:
-    """A 50-tree forest regressing the topic code on TF-IDF vectors: ``(line_no, label, prediction)``."""
+    """A 50-tree forest regressing the topic code on TF-IDF vectors: ``(line_no, label, prediction)``.
+
+    The job also writes a report: 20 of the scored lines and their RMSE.
+    """
     featurized = _corpus(spark, folder, stem=True)
     train = featurized.where(F.col("split") == "train")
     idf = topics.fit_idf(train)
     model = points.fit_forest(idf.transform(train), None, num_trees=50, max_depth=10, max_bins=32)
     test = idf.transform(featurized.where(F.col("split") == "test"))
-    return model.transform(test).select("line_no", "label", "prediction")
+    scored = sess.stage(model.transform(test).select("line_no", "label", "prediction"), "text-forest-predictions")
+    points.write_job_report(scored, sess.scratch_dir(spark, "text-forest-report"))
+    return scored
 
 
 # --------------------------------------------------------------------------- streams

@@ -99,7 +99,7 @@ class CollectorStream:
         return int(sess.read_text_file(self.spark, f"{self.root}/marks/{max(names)}"))
 
     def run(self, stream: DataFrame, trigger: dict | None = None):
-        """Run until the feed is drained (default) or, with a trigger, until the quota batch is complete."""
+        """Run until the quota batch is complete or, with the default trigger, the feed is drained."""
         claim_output(self.spark, self.root, "collector")
         query = (
             stream.writeStream.foreachBatch(self.process)
@@ -107,14 +107,12 @@ class CollectorStream:
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
-        if not trigger:
-            run_to_end(query)
-            return query
         while query.isActive:
             if sess.path_exists(self.spark, f"{self.root}/_quota_reached"):
                 query.stop()
-                break
+                return query
             query.awaitTermination(1)
+        run_to_end(query)
         return query
 
     def manifest(self) -> DataFrame:
