@@ -8,6 +8,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from brevity import queries as q
 from brevity.operators import trends
 from brevity.session import scratch_dir
 from brevity.sources import tables
@@ -67,6 +68,35 @@ def test_later_posts_replace_windows_reported_as_open(spark, sf0001):
     assert_same(got, spark_rows(trends.leaderboards(trends.sliding_tag_counts(posts))), "stream resumed after its end")
 
 
+def test_runs_report_each_window_once_and_expire_their_panes(spark):
+    # Made-up posts over 12 hours: one tag every 40 s, and one that comes up in bursts.
+    base = dt.datetime(2026, 11, 2, tzinfo=dt.timezone.utc)
+    times = [base + dt.timedelta(seconds=40 * i) for i in range(1080)]
+    rows = [(i, 1, t, t, "en", "#steady" + (" #burst" * (i % 7) if i % 100 < 9 else "")) for i, t in enumerate(times)]
+    posts = spark.createDataFrame(rows, POST_SCHEMA)
+    folder, root = scratch_dir(spark, "landing-long"), scratch_dir(spark, "rising-long")
+    kept = []
+    for run in range(2):
+        for part in range(4):
+            low, high = base + dt.timedelta(minutes=90 * (4 * run + part)), base + dt.timedelta(minutes=90 * (4 * run + part + 1))
+            here = (F.col("received_at") >= F.lit(low)) & (F.col("received_at") < F.lit(high))
+            posts.where(here).coalesce(1).write.mode("append").parquet(folder)
+        job = LeaderboardStream(spark, root, output="rising")
+        job.run(_stream(spark, folder))
+        panes = spark.read.parquet(job.panes_path)
+        kept.append(panes.select("pane_block").distinct().count())
+    job.finish()
+    # Four files of 90 minutes each have been read in either run, but only the last hours' panes stay.
+    assert max(kept) <= 6
+    reported = job.reported()
+    assert reported.groupBy("window_end").agg(F.count_distinct("run").alias("runs")).where("runs > 1").isEmpty()
+    spans = {r["run"]: (r["first"], r["last"]) for r in reported.groupBy("run").agg(F.min("window_end").alias("first"), F.max("window_end").alias("last")).collect()}
+    assert set(spans) == {1, 2} and spans[1][1] < spans[2][0]
+    want = trends.rising(trends.window_growth(trends.pane_counts(trends.tag_occurrences(posts))))
+    columns = ["window_end", "rank", "tag", "n", "n_before"]
+    assert_same(spark_rows(reported.select(*columns)), spark_rows(want.select(*columns)), "rising tags over two runs")
+
+
 def test_event_time_stream_matches_batch_over_batches(spark, sf0001):
     posts = tables.posts(spark, sf0001)
     folder = _landing(spark, posts, "landing-event", n_parts=4)
@@ -78,6 +108,15 @@ def test_event_time_stream_matches_batch_over_batches(spark, sf0001):
     assert_same(got, want, "event-time stream")
 
 
+def test_topics_of_a_window_add_up(spark, sf0001):
+    found = q.trending_topics(spark, sf0001)
+    sums = found.groupBy("window_end").agg(F.sum("n").alias("n"), F.max("total").alias("total"), F.min("total").alias("least"))
+    assert sums.where("n != total or total != least").isEmpty()
+    english = tables.posts(spark, sf0001).where("lang = 'en'").select(F.col("received_at").alias("ts"), F.lit("en").alias("tag"))
+    want = trends.windows_from_panes(trends.pane_counts(english)).select("window_end", F.col("n").alias("total"))
+    assert_same(spark_rows(sums.select("window_end", "total")), spark_rows(want), "posts per window")
+
+
 def test_output_root_of_another_job_is_refused(spark):
     import pytest
 
