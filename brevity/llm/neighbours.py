@@ -55,7 +55,7 @@ def matrix(vectors: pd.Series | pa.Array) -> np.ndarray:
         flat = vectors.flatten().to_numpy(zero_copy_only=False)
     else:
         flat = np.concatenate(list(vectors)) if len(vectors) else np.zeros(0)
-    return flat.astype(np.float64).reshape(len(vectors), -1)
+    return flat.astype(np.float64).reshape(len(vectors), -1 if len(vectors) else 0)
 
 
 def _nearest(frame: DataFrame, key: str, count: int) -> DataFrame:
