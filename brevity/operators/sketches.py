@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brevity.functions.tags import time_unit, unit_start
@@ -10,10 +10,9 @@ from brevity.operators import trends
 
 # HyperLogLog register count 2^12: about 1.6 % standard error per window.
 HLL_LG_K = 12
-# Tags kept per pane in the top-k summary. Dropping everything below a pane's
-# m-th count under-counts a tag by at most N_pane / (m + 1), so by at most
-# N / (m + 1) over a window of N occurrences: 0.001 N for m = 1000.
-PANE_SUMMARY_SIZE = 1000
+# Tags tracked by a top-k summary. Its estimates are off by at most 3.5 / 2^14 of the
+# occurrences it has seen, which is about 0.0002 of a window's.
+TRACKED_TAGS = 10_000
 
 
 def approx_distinct_tags(
@@ -48,17 +47,28 @@ def approx_top_k(
     k: int = trends.TOP_K,
     window_seconds: int = trends.WINDOW_SECONDS,
     slide_seconds: int = trends.SLIDE_SECONDS,
-    summary_size: int = PANE_SUMMARY_SIZE,
+    tracked: int = TRACKED_TAGS,
 ) -> DataFrame:
-    """Top ``k`` per window from per-pane summaries of at most ``summary_size`` tags.
+    """Top ``k`` per window from mergeable summaries: ``(window_end, rank, tag, n_est)``.
 
-    Returns ``(window_end, rank, tag, n_est)``; estimates never exceed the true
-    count and fall short by at most ``N / (summary_size + 1)``.
+    Occurrences go straight into one frequent-items summary per pane, so no count per tag is
+    ever built, and a window merges the summaries of its panes. A summary has a fixed largest
+    size however many tags there are.
     """
-    panes = trends.pane_counts(trends.tag_occurrences(posts), slide_seconds)
-    order = Window.partitionBy("pane").orderBy(F.desc("c"), F.asc("tag"))
-    summaries = panes.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= summary_size).drop("_r")
-    counts = trends.windows_from_panes(summaries, window_seconds, slide_seconds)
+    panes = (
+        trends.tag_occurrences(posts)
+        .groupBy(time_unit("ts", slide_seconds).alias("pane"))
+        .agg(F.call_function("approx_top_k_accumulate", F.col("tag"), F.lit(tracked)).alias("summary"))
+    )
+    ends = F.sequence(F.col("pane") + 1, F.col("pane") + window_seconds // slide_seconds)
+    windows = (
+        panes.select("summary", F.explode(ends).alias("end_unit"))
+        .groupBy("end_unit")
+        .agg(F.call_function("approx_top_k_combine", F.col("summary"), F.lit(tracked)).alias("summary"))
+    )
+    # A few more than needed are read, since a summary lists ties in no fixed order.
+    leaders = F.call_function("approx_top_k_estimate", F.col("summary"), F.lit(min(10 * k, tracked)))
+    counts = windows.select(unit_start("end_unit", slide_seconds).alias("window_end"), F.inline(leaders).alias("tag", "n"))
     return trends.top_k(counts, k).select("window_end", "rank", "tag", F.col("n").alias("n_est"))
 
 
