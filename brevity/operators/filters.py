@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections import Counter, defaultdict
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,28 +29,49 @@ def phrase_words(phrases: DataFrame) -> DataFrame:
     return phrases.select(F.col("phrase_id").cast("int").alias("phrase_id"), F.array_distinct(words).alias("words"))
 
 
-def tracked(phrases: DataFrame) -> Column | None:
-    """All tracked phrases as one literal in order of their ids, or None without any (read once, here).
+@dataclass
+class PhraseIndex:
+    """Tracked phrases by one word each, the one that fewest of them share.
 
-    They are parameters of the feed, whose number does not grow with the posts.
+    Only words of a post that are such keys lead to phrases, so a post that matches nothing
+    costs the same however many phrases there are. ``always`` are the ids of blank phrases,
+    which match any text.
     """
-    rows = [r.asDict() for r in phrase_words(phrases).orderBy("phrase_id").collect()]
-    return F.from_json(F.lit(json.dumps(rows)), PHRASES_TYPE) if rows else None
 
-
-def matched_phrases(known: Column, words: Column) -> Column:
-    """Ids of the phrases whose words are all among ``words``; a blank phrase has none and matches any text."""
-    hits = F.filter(known, lambda p: F.size(F.array_except(p["words"], words)) == 0)
-    return F.transform(hits, lambda p: p["phrase_id"])
+    keys: list[str]
+    table: Column
+    always: list[int]
+
+    @classmethod
+    def of(cls, phrases: DataFrame) -> PhraseIndex | None:
+        """The index, or None without any phrase. Phrases are parameters of the feed, and are read once, here."""
+        rows = [(r["phrase_id"], r["words"]) for r in phrase_words(phrases).collect()]
+        if not rows:
+            return None
+        uses = Counter(word for _, words in rows for word in words)
+        by_key = defaultdict(list)
+        for phrase_id, words in rows:
+            if words:
+                by_key[min(words, key=lambda w: (uses[w], w))].append({"phrase_id": phrase_id, "words": words})
+        table = F.from_json(F.lit(json.dumps(by_key)), f"map<string,{PHRASES_TYPE}>")
+        return cls(sorted(by_key), table, sorted(phrase_id for phrase_id, words in rows if not words))
+
+    def matched(self, words: Column) -> Column:
+        """Ids, in order, of the phrases whose words are all among ``words``."""
+        keys = F.filter(words, lambda w: w.isin(self.keys))
+        near = F.flatten(F.transform(keys, lambda w: F.element_at(self.table, w)))
+        hits = F.filter(near, lambda p: F.size(F.array_except(p["words"], words)) == 0)
+        always = F.array(*map(F.lit, self.always)).cast("array<int>")
+        return F.array_sort(F.concat(always, F.transform(hits, lambda p: p["phrase_id"])))
 
 
 def phrase_match_column(phrases: DataFrame) -> Column:
     """A boolean column: the row matches at least one tracked phrase; with no phrases every row does."""
-    known = tracked(phrases)
-    if known is None:
+    index = PhraseIndex.of(phrases)
+    if index is None:
         return F.lit(True)
     # A one-element array binds the words, so that they are cut out once per row.
-    return F.exists(F.array(post_words()), lambda words: F.size(matched_phrases(known, words)) > 0)
+    return F.exists(F.array(post_words()), lambda words: F.size(index.matched(words)) > 0)
 
 
 def match_phrases(posts: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -58,10 +81,10 @@ def match_phrases(posts: DataFrame, phrases: DataFrame) -> DataFrame:
     words, in any order. With no phrases at all every row passes with an empty
     list, as an unfiltered feed does.
     """
-    known = tracked(phrases)
-    if known is None:
+    index = PhraseIndex.of(phrases)
+    if index is None:
         return posts.withColumn("matched", F.array().cast("array<int>"))
-    matched = F.transform(F.array(post_words()), lambda words: matched_phrases(known, words))[0]
+    matched = F.transform(F.array(post_words()), index.matched)[0]
     return posts.withColumn("matched", matched).where(F.size("matched") > 0)
 
 

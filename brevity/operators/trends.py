@@ -62,6 +62,50 @@ def tag_totals(posts: DataFrame) -> DataFrame:
     return per_post.groupBy("tag").agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("n_posts"))
 
 
+def related_tags(posts: DataFrame, k: int = TOP_K) -> DataFrame:
+    """For every tag the ``k`` others used most often in the same posts: ``(tag, rank, other, n, n_both, similarity)``.
+
+    A post uses a tag once, however often it was delivered or repeats it. ``similarity`` is the
+    share of the posts with either tag that have both. Pairs are built within a post and counted
+    map-side, so a hot tag sends one row per partner and task.
+    """
+    uses = posts.select("post_id", F.explode(F.array_distinct(hashtags("text"))).alias("tag")).distinct()
+    per_post = uses.groupBy("post_id").agg(F.sort_array(F.collect_list("tag")).alias("tags")).where(F.size("tags") > 1)
+    # Each pair is counted once, in the order of its tags, and then read both ways.
+    first = per_post.select("tags", F.posexplode("tags").alias("at", "tag"))
+    later = F.slice("tags", F.col("at") + 2, F.size("tags"))
+    pairs = first.select("tag", F.explode(later).alias("other")).groupBy("tag", "other").agg(F.count(F.lit(1)).alias("n_both"))
+    both_ways = F.array(F.struct("tag", "other"), F.struct(F.col("other").alias("tag"), F.col("tag").alias("other")))
+    totals = uses.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    tied = (
+        pairs.select("n_both", F.inline(both_ways))
+        .join(totals, "tag")
+        .join(totals.select(F.col("tag").alias("other"), F.col("n").alias("n_other")), "other")
+        .withColumn("similarity", F.col("n_both") / (F.col("n") + F.col("n_other") - F.col("n_both")))
+    )
+    order = Window.partitionBy("tag").orderBy(F.desc("similarity"), F.asc("other"))
+    ranked = tied.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("tag", "rank", "other", "n", "n_both", "similarity")
+
+
+def tag_topics(classified: DataFrame) -> DataFrame:
+    """What tags are about, from rows ``(text, topic)``: ``(tag, topic, n, n_tag, lift)``.
+
+    ``lift`` compares a topic's share of the tag's rows with its share of all rows.
+    """
+    sizes = classified.groupBy("topic").agg(F.count(F.lit(1)).alias("n_topic"))
+    # One row per topic.
+    shares = sizes.select("topic", (F.col("n_topic") / F.sum("n_topic").over(Window.partitionBy(F.lit(1)))).alias("share"))
+    counts = (
+        classified.select("topic", F.explode(F.array_distinct(hashtags("text"))).alias("tag"))
+        .groupBy("tag", "topic")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("n_tag", F.sum("n").over(Window.partitionBy("tag")))
+    )
+    lift = F.col("n") / F.col("n_tag") / F.col("share")
+    return counts.join(F.broadcast(shares), "topic").select("tag", "topic", "n", "n_tag", lift.alias("lift"))
+
+
 def pane_counts(occurrences: DataFrame, slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
     """Occurrences per pane (``slide``-second interval number) and tag."""
     return occurrences.groupBy(time_unit("ts", slide_seconds).alias("pane"), "tag").agg(
@@ -368,3 +412,19 @@ SELECT to_timestamp(end_s) AS window_end, rank, tag, n, n_before FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY end_s ORDER BY n - n_before DESC, tag) AS INTEGER) AS rank
   FROM counts WHERE n > n_before) WHERE rank <= 10
 """
+
+RELATED_HASHTAGS_SQL = _OCCURRENCES_SQL + """,
+uses AS (SELECT DISTINCT post_id, tag FROM occ),
+totals AS (SELECT tag, count(*) AS n FROM uses GROUP BY tag),
+pairs AS (
+  SELECT a.tag, b.tag AS other, count(*) AS n_both FROM uses a JOIN uses b ON a.post_id = b.post_id AND a.tag <> b.tag
+  GROUP BY ALL
+),
+tied AS (
+  SELECT p.tag, p.other, t.n, p.n_both, p.n_both / (t.n + o.n - p.n_both) AS similarity
+  FROM pairs p JOIN totals t ON t.tag = p.tag JOIN totals o ON o.tag = p.other
+)
+SELECT tag, rank, other, n, n_both, similarity FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY tag ORDER BY similarity DESC, other) AS INTEGER) AS rank FROM tied)
+WHERE rank <= 10
+"""

@@ -108,6 +108,11 @@ def rising_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     return trends.rising(trends.window_growth(trends.pane_counts(trends.tag_occurrences(tables.posts(spark, folder)))))
 
 
+def related_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """For every tag the ten most closely tied to it: ``(tag, rank, other, n, n_both, similarity)``."""
+    return trends.related_tags(tables.posts(spark, folder))
+
+
 # --------------------------------------------------------------------------- filters
 
 
@@ -420,6 +425,7 @@ def classify_raw_snippets(spark: SparkSession, folder: str) -> DataFrame:
     """Relabel the raw training file, write it as text, then run the naive Bayes job on it."""
     raw = tables.snippet_lines(spark, folder).where(F.col("source_file") == "train.txt")
     relabelled = corpus.relabel(raw)
+    # The text files hold the lines alone; the table also has their numbers, by which they are split.
     out = sess.scratch_dir(spark, "relabelled-snippets")
     corpus.write_lines(relabelled, out, partition_by="source_file")
     feat = _featurizer(spark, folder, stem=True)
@@ -600,6 +606,14 @@ def trending_topics(spark: SparkSession, folder: str, model_path: str | None = N
     return scoring.with_window_totals(out)
 
 
+def hashtag_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Topics of the English posts that carry each tag, next to those of all: ``(tag, topic, n, n_tag, lift)``."""
+    _, model = _nb(spark, folder, stem=False)
+    english = tables.posts(spark, folder).where("lang = 'en'").select("text")
+    scored = model.score(model.featurizer.featurize(english)).select("text", topics.topic_names(F.col("prediction")).alias("topic"))
+    return trends.tag_topics(sess.stage(scored, "classified-posts"))
+
+
 def score_post_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Train the stemmed naive Bayes topic model, save it, then score English posts from the feed stream."""
     featurized, model = _nb(spark, folder, stem=True)
