@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from brevity import queries as q
+from brevity.operators import trends
 
 
 def _plan(df) -> str:
@@ -33,8 +36,16 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
 
 def test_leaderboards_read_the_feed_once(spark, sf001):
-    for df in (q.trending_leaderboards(spark, sf001), q.trend_report(spark, sf001), q.multi_horizon_trends(spark, sf001)):
+    boards = q.trending_leaderboards(spark, sf001)
+    for df in (boards, trends.report_lines(boards), q.multi_horizon_trends(spark, sf001)):
         plan = _plan(df)
         assert plan.count("FileScan") == 1
-        # Panes, panes by tag and time block, ranks: the rows of all windows are summed before they move.
-        assert plan.count("Exchange hashpartitioning") == 3
+        # From the last shuffle to the first: leaders of a window, tags of a window by group, panes by tag and
+        # time block, panes. The rows of all windows are summed before they move.
+        shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+        assert len(shuffles) == 4
+        assert "window_end" in shuffles[0] and "_group" not in shuffles[0]
+        assert "window_end" in shuffles[1] and "_group" in shuffles[1]
+        # No task receives all tags of a window: only each group's leaders meet there.
+        below = plan[plan.index("Exchange hashpartitioning") :]
+        assert re.search(r"Filter \(_place#\d+ <= 10\)", below[: below.index("Exchange", 10)])
