@@ -128,3 +128,9 @@ def test_the_beam_widens_until_neighbours_are_found(spark):
         apart = ((points - point) ** 2).sum(axis=1)
         right += len(set(np.argsort(apart)[:10].tolist()) & found[i])
     assert right >= 0.9 * 300
+
+
+def test_no_vectors_have_no_neighbours(spark):
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    found = neighbours.nearest_neighbours(vectors, F.col("id") % 100 == 0)
+    assert found.columns == ["query_id", "rank", "vec_id", "score"] and found.count() == 0
