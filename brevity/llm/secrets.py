@@ -84,37 +84,78 @@ RANDOM_WORDS = (
 #: Strings that look random and are no secrets: alphabets and digits in order, and placeholders.
 ALLOWED = r"(?i)abcdefgh|ijklmnop|qrstuvwx|01234567|12345678|example|placeholder|changeme|xxxx|\.\.\."
 
-_SPAN = "array<struct<start:int,place:int,end:int,kind:string,body:string>>"
+#: Running sums are taken in blocks of this many numbers.
+BLOCK = 256
 
 
-def _spans(text: Column, pattern: str, group: int, kind: str, place: int) -> Column:
-    """The pattern's matches from left to right, with positions in characters.
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    The texts between the matches and the matches themselves alternate, so their
-    lengths add up to the positions. ``body`` is the measured group.
+
+def _running_sums(numbers: Column) -> Column:
+    """The sum of each number and all before it.
+
+    An array is copied for each sum that is added to it. So the sums are taken within blocks, and
+    those of the blocks' totals before them: the time stays close to the length of the array.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    measured = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("all"), measured.alias("body"))
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.length(part["all"])
-        span = F.struct(
-            start.alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(kind).alias("kind"),
-            part["body"].alias("body"),
-        )
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span).cast(_SPAN)).alias("spans"))
+    def sums(values: Column, start: Column) -> Column:
+        first = F.array(start.cast("int"))
+        return F.aggregate(values, first, lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
+
+    def in_blocks(numbers: Column) -> Column:
+        last = F.greatest(F.lit(0), F.floor((F.size(numbers) - 1) / BLOCK).cast("int"))
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(numbers, i * BLOCK + 1, BLOCK))
+
+    def add(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, n: total + n))
+        placed = F.filter(F.arrays_zip(blocks.alias("block"), sums(totals, F.lit(0)).alias("start")), lambda b: b["block"].isNotNull())
+        return F.flatten(F.transform(placed, lambda b: F.slice(sums(b["block"], b["start"]), 2, BLOCK)))
+
+    return _let(_let(numbers, in_blocks), add)
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-    all_parts = F.filter(parts, lambda part: part["all"].isNotNull())
-    return F.when(F.size(found) > 0, F.aggregate(all_parts, start, add, lambda s: s["spans"])).otherwise(
-        F.array().cast(_SPAN)
+
+def _parts(text: Column, pattern: str, group: int, is_secret: Callable[[Column], Column]) -> Column:
+    """The text cut at the pattern's matches: the ``gap`` before each match, the match (``all``), its measured
+    group (``body``) and whether that is a ``secret``. The last part has no match. Null if there is none at all.
+    """
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    measured = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("all"), measured.alias("body"))
+    judged = F.transform(
+        parts,
+        lambda p: F.struct(
+            p["gap"].alias("gap"), p["all"].alias("all"), p["body"].alias("body"),
+            F.when(p["all"].isNull(), False).otherwise(is_secret(p["body"])).alias("secret"),
+        ),
     )
+    return F.when(text.rlike(pattern), judged)
+
+
+def _spans(parts: Column, kind: str, place: int) -> Column:
+    """The secrets among the parts, with positions in characters."""
+    ends = _running_sums(F.transform(parts, lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["all"]), F.lit(0))))
+    spans = F.transform(
+        F.filter(F.arrays_zip(parts.alias("part"), ends.alias("end")), lambda p: p["part"]["secret"]),
+        lambda p: F.struct(
+            (p["end"] - F.length(p["part"]["all"])).alias("start"), F.lit(place).alias("place"), p["end"].alias("end"),
+            F.lit(kind).alias("kind"), p["part"]["body"].alias("body"),
+        ),
+    )
+    none = F.array().cast("array<struct<start:int,place:int,end:int,kind:string,body:string>>")
+    return F.when(parts.isNotNull(), spans).otherwise(none)
 
 
-def _long_enough(length: int) -> Callable[[Column], Column]:
-    return lambda span: F.length(span["body"]) >= length
+def _blanked(text: Column, parts: Column) -> Column:
+    """The text with spaces in place of the secrets among its parts."""
+    kept = F.transform(
+        parts,
+        lambda p: F.concat(
+            p["gap"], F.when(p["secret"], F.repeat(F.lit(" "), F.length(p["all"]))).otherwise(F.coalesce(p["all"], F.lit("")))
+        ),
+    )
+    return F.when(parts.isNotNull(), F.array_join(kept, "")).otherwise(text)
 
 
 def peak_entropy(value: Column, window: Column | int = WINDOW) -> Column:
@@ -173,31 +214,29 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``start``, ``end`` (characters, end exclusive), ``kind`` and ``body``, the value found.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    scanned = docs.select(
-        F.col(id_col).alias("doc_id"),
-        *[
-            F.filter(_spans(text, f.pattern, f.group, f.kind, i), _long_enough(f.length)).alias(f.kind)
-            for i, f in enumerate(FORMATS)
-        ],
-        *[
-            _spans(text, r.pattern, 0, r.kind, len(FORMATS) + i).alias(r.kind)
-            for i, r in enumerate(RANDOM_STRINGS + RANDOM_WORDS)
-        ],
-    ).withColumn("known", F.array_sort(F.concat(*[F.col(f.kind) for f in FORMATS])))
-
-    def random_among(classes: tuple[RandomString, ...], others: str) -> Column:
-        def looks_random(span: Column) -> Column:
-            short = F.length(span["body"]) < WINDOW
-            bits = F.lit(None).cast("double")
-            for r in classes:
-                bits = F.when(span["kind"] == r.kind, F.when(short, r.short_bits).otherwise(r.bits)).otherwise(bits)
-            is_new = ~F.exists(others, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
-            window = F.when(short, SHORT_WINDOW).otherwise(WINDOW)
-            return is_new & ~span["body"].rlike(allowed) & (peak_entropy(span["body"], window) >= bits)
-
-        return F.filter(F.concat(*[F.col(r.kind) for r in classes]), looks_random)
-
-    # A word within a longer string that is a secret as a whole is not reported again.
-    found = scanned.withColumn("found", F.concat("known", random_among(RANDOM_STRINGS, "known")))
-    spans = F.array_sort(F.concat("found", random_among(RANDOM_WORDS, "found")))
-    return found.select("doc_id", *[f.kind for f in FORMATS], "known", spans.alias("spans"))
+    scanned = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), text.alias("left"))
+    for place, f in enumerate(FORMATS):
+        def long_enough(body: Column, length: int = f.length) -> Column:
+            return F.length(body) >= length
+
+        scanned = (
+            scanned.withColumn("parts", _parts(F.col("text"), f.pattern, f.group, long_enough))
+            .withColumn(f.kind, _spans(F.col("parts"), f.kind, place))
+            .withColumn("parts", _parts(F.col("left"), f.pattern, f.group, long_enough))
+            .withColumn("left", _blanked(F.col("left"), F.col("parts")))
+        )
+    # Each class is sought in what the formats and the classes before it have left, so no secret is reported twice.
+    for place, r in enumerate(RANDOM_STRINGS + RANDOM_WORDS, len(FORMATS)):
+        def looks_random(body: Column, r: RandomString = r) -> Column:
+            short = F.length(body) < WINDOW
+            window, bits = F.when(short, SHORT_WINDOW).otherwise(WINDOW), F.when(short, r.short_bits).otherwise(r.bits)
+            return ~body.rlike(allowed) & (peak_entropy(body, window) >= bits)
+
+        scanned = (
+            scanned.withColumn("parts", _parts(F.col("left"), r.pattern, 0, looks_random))
+            .withColumn(r.kind, _spans(F.col("parts"), r.kind, place))
+            .withColumn("left", _blanked(F.col("left"), F.col("parts")))
+        )
+    known = F.array_sort(F.concat(*[F.col(f.kind) for f in FORMATS]))
+    spans = F.array_sort(F.concat(*[F.col(f.kind) for f in FORMATS + RANDOM_STRINGS + RANDOM_WORDS]))
+    return scanned.select("doc_id", *[f.kind for f in FORMATS], known.alias("known"), spans.alias("spans"))
