@@ -11,8 +11,6 @@ from brevity.llm import bpe, byte_bpe, exact_dedup, language, mixing, near_dedup
 
 TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
-#: Key of the surrogates when the environment names none; set SURROGATE_KEY for data that leaves the house.
-SURROGATE_KEY = "unkeyed"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -39,8 +37,12 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its personal data replaced by surrogates."""
-    key = os.environ.get("SURROGATE_KEY", SURROGATE_KEY)
+    """Every document with its personal data replaced by surrogates.
+
+    The environment variable SURROGATE_KEY holds their key. Without it each run draws a key of its
+    own, so nobody can compute the surrogates again, and two runs give different ones.
+    """
+    key = os.environ.get("SURROGATE_KEY") or os.urandom(32).hex()
     return surrogates.replace_personal_data(read(spark, folder, "documents"), key)
 
 

@@ -10,6 +10,8 @@ title, the same full or last name without one is replaced in that document too.
 
 All distinct values of the corpus are checked for collisions: if two values have the same
 surrogate, or a surrogate is itself a value of the corpus, all but the first value draw again.
+Names gain a syllable with each draw. Numbers keep their length for ``DRAWS`` draws and then gain
+a digit with each, so that any number of values finds surrogates.
 
 Only documents with personal data are joined with the surrogates, the others pass by.
 
@@ -44,7 +46,12 @@ FEMALE = r"Mrs|Ms|Miss|Mme|Frau|Sra|Señora|Госпожа"
 MALE = r"Mr|Mister|Herr|Monsieur|Sr|Señor|Господин"
 NEUTRAL = r"Dr|Doctor|Prof|Professor|Доктор|Профессор"
 TITLES = rf"(?:(?:{FEMALE}|{MALE}|{NEUTRAL})\.? )+"
-NAME = rf"(?<!\p{{L}}){TITLES}\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
+PARTICLE = r"(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|ten|ter|bin|ibn|al|el|zu|af|av) "
+#: One name, also with an apostrophe or hyphens.
+WORD = r"\p{Lu}(?:\p{L}+|(?=['’]\p{Lu}))(?:['’-]\p{Lu}\p{L}+)*"
+NAME = rf"(?<!\p{{L}}){TITLES}(?:{PARTICLE})*{WORD}(?: (?:{PARTICLE})*{WORD})?"
+#: Country calling codes of one and two digits; all others have three.
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 ANY = "|".join(f"(?:{p})" for p in (EMAIL, NETWORK6, NETWORK, PHONE, NATIONAL, IDENTITY, CARD.replace(r"\1", "[ -]?"), CARD_465, NAME))
 
 #: Syllables of made-up names, by script.
@@ -52,6 +59,8 @@ SYLLABLES = {
     "latin": ("ba", "de", "fi", "go", "ka", "le", "mi", "no", "pa", "re", "si", "to", "va", "we", "zi", "lu"),
     "cyrillic": ("ба", "де", "фи", "го", "ка", "ле", "ми", "но", "па", "ре", "си", "то", "ва", "же", "зи", "лу"),
 }
+#: Draws of a number in its own format before it may become longer.
+DRAWS = 8
 ENDINGS = {"latin": ("na", "n"), "cyrillic": ("на", "н")}
 
 
@@ -60,9 +69,10 @@ def _kind(value: Column) -> Column:
         F.when(value.contains("@"), "email")
         .when(value.contains(":"), "network6")
         .when(value.rlike(r"^\p{L}"), "name")
+        .when(value.startswith("+"), "international")
         .when(value.rlike(f"^{NETWORK}$"), "network")
         .when(value.rlike(f"^{IDENTITY}$"), "identity")
-        .when(value.rlike(rf"^[+(]|^{NATIONAL}$"), "phone")
+        .when(value.rlike(rf"^[(]|^{NATIONAL}$"), "phone")
         .otherwise("card")
     )
 
@@ -71,6 +81,11 @@ def _untitled(name: Column) -> Column:
     return F.regexp_replace(name, f"^{TITLES}", "")
 
 
+def _names(name: Column) -> Column:
+    """The first and last name, or the last name alone, without titles and particles."""
+    return F.split(F.regexp_replace(_untitled(name), rf"(?<!\p{{L}}){PARTICLE}", ""), " ")
+
+
 def _gender(name: Column) -> Column:
     """The gender that the titles of a name tell, or ``first`` if they tell none."""
     titles = F.regexp_extract(name, f"^{TITLES}", 0)
@@ -90,7 +105,7 @@ def _pattern(text: Column) -> Column:
 
 def _keys(value: Column) -> Column:
     """What a mention refers to, as ``kind|value`` without the mention's own format; a name has one key per part."""
-    words = F.split(_untitled(value), " ")
+    words = _names(value)
     last = F.concat(F.lit("last|"), F.element_at(words, -1))
     first = F.concat(_gender(value), F.lit("|"), F.get(words, F.lit(0)))
     kind = _kind(value)
@@ -120,29 +135,33 @@ def _check_digit(digits: Column) -> Column:
     return F.pmod(-F.aggregate(places, F.lit(0), add), F.lit(10)).cast("string")
 
 
-def _surrogate(kind: Column, value: Column, noise: Column) -> Column:
+def _surrogate(kind: Column, value: Column, noise: Column, attempt: int) -> Column:
     """A value of the same type drawn from the keyed noise."""
+    length = F.length(value) + max(0, attempt + 1 - DRAWS)
 
-    def digits(first: int) -> Column:
-        """The value with all digits drawn again from place ``first`` on."""
-        drawn = F.transform(F.sequence(F.lit(first), F.length(value)), lambda i: _draw(noise, i, 10).cast("string"))
-        return F.concat(F.substring(value, 1, first - 1), F.array_join(drawn, ""))
+    def digits(kept: Column) -> Column:
+        """The value with all digits drawn again but the first ``kept``."""
+        drawn = F.transform(F.sequence(kept + 1, length), lambda i: _draw(noise, i, 10).cast("string"))
+        return F.concat(F.substring(value, F.lit(1), kept), F.array_join(drawn, ""))
 
     def name(script: str) -> Column:
         parts = F.array(*[F.lit(s) for s in SYLLABLES[script]])
-        stem = F.concat(*[F.get(parts, _draw(noise, i, 16)) for i in range(5)])
+        stem = F.concat(*[F.get(parts, _draw(noise, i, 16)) for i in range(5 + attempt)])
         female, male = ENDINGS[script]
         return F.initcap(F.concat(stem, F.when(kind == "female", female).when(kind == "male", male).otherwise("")))
 
-    numbers = digits(2)
+    numbers = digits(F.lit(1))
     letters = F.transform(F.sequence(F.lit(1), F.lit(10)), lambda i: F.char(_draw(noise, i, 26) + 97))
     octets = [_draw(noise, i, 256).cast("string") for i in range(3)]
+    long_address = F.concat_ws(":", F.lit("fd00"), *[F.substring(noise, 4 * i + 1, 4) for i in range(7)])
+    # Private addresses first, then the longer ones, of which there are always enough.
+    address = F.concat_ws(".", F.lit("10"), *octets) if attempt < DRAWS else long_address
     return (
         F.when(kind == "email", F.concat(F.array_join(letters, ""), _draw(noise, 12, 100).cast("string"), F.lit("@example.org")))
-        .when(kind == "network", F.concat_ws(".", F.lit("10"), *octets))
-        .when(kind == "network6", F.concat_ws(":", F.lit("fd00"), *[F.substring(noise, 4 * i + 1, 4) for i in range(7)]))
-        .when(kind == "card", F.concat(F.substring(numbers, F.lit(1), F.length(value) - 1),
-                                       _check_digit(F.substring(numbers, F.lit(1), F.length(value) - 1))))
+        .when(kind == "network", address)
+        .when(kind == "network6", long_address)
+        .when(kind == "card", F.concat(F.substring(numbers, F.lit(1), length - 1), _check_digit(F.substring(numbers, F.lit(1), length - 1))))
+        .when(kind == "international", digits(F.length(F.regexp_extract(value, COUNTRY, 0))))
         .when(kind.isin("phone", "identity"), numbers)
         .when(value.rlike(r"^\p{IsCyrillic}"), name("cyrillic"))
         .otherwise(name("latin"))
@@ -158,7 +177,7 @@ def assign_surrogates(values: DataFrame, secret: str) -> DataFrame:
     while True:
         noise = F.sha2(F.concat_ws("|", F.lit(secret), "key", F.lit(attempt)), 256)
         drawn = stage(
-            waiting.withColumn("noise", noise).withColumn("surrogate", _surrogate(F.col("kind"), F.col("value"), F.col("noise"))),
+            waiting.withColumn("noise", noise).withColumn("surrogate", _surrogate(F.col("kind"), F.col("value"), F.col("noise"), attempt)),
             "surrogates-drawn",
         )
         first = drawn.groupBy("kind", "surrogate").agg(F.min("key").alias("key")).join(taken, ["kind", "surrogate"], "left_anti")
@@ -172,7 +191,7 @@ def assign_surrogates(values: DataFrame, secret: str) -> DataFrame:
 
 
 def _fill(mention: Column, digits: Column) -> Column:
-    """The mention with its digits replaced in order, everything else as it was."""
+    """The mention with its digits replaced in order, everything else as it was; further digits follow at the end."""
     start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
 
     def put(state: Column, char: Column) -> Column:
@@ -180,7 +199,9 @@ def _fill(mention: Column, digits: Column) -> Column:
         shown = F.when(is_digit, F.substring(digits, state["next"], F.lit(1))).otherwise(char)
         return F.struct(F.concat(state["text"], shown).alias("text"), (state["next"] + is_digit.cast("int")).alias("next"))
 
-    return F.aggregate(F.split(mention, ""), start, put, lambda s: s["text"])
+    return F.aggregate(
+        F.split(mention, ""), start, put, lambda s: F.concat(s["text"], F.substring(digits, s["next"], F.length(digits)))
+    )
 
 
 def _render(mention: Column, names: Column) -> Column:
@@ -188,7 +209,7 @@ def _render(mention: Column, names: Column) -> Column:
     found = F.transform(_keys(mention), lambda key: F.try_element_at(names, key))
     kind = _kind(mention)
     # Without a title that tells the gender, the first name is the one it has elsewhere in the document.
-    first = F.substring_index(_untitled(mention), " ", 1)
+    first = F.get(_names(mention), F.lit(0))
     known = [F.try_element_at(names, F.concat(F.lit(f"{gender}|"), first)) for gender in ("female", "male")]
     own = F.get(found, F.lit(0))
     given = F.when(F.size(found) > 1, F.when(_gender(mention) == "first", F.coalesce(*known, own)).otherwise(own))

@@ -67,6 +67,26 @@ def test_surrogates_never_collide(spark):
     assert not {r["surrogate"] for r in found} & {r["key"].split("|")[1] for r in found}
 
 
+def test_no_part_of_a_name_stays(spark):
+    # People and numbers are made up for the test.
+    texts = [
+        "Ms Lee-Smith met Mr. Jean van Dyk and Mr O'Neil's aunt.", "Then van Dyk called +44 20 7946 0958.", "Mr van Dyk left; Jean van Dyk came back.",
+    ]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS)
+    rows = {r["doc_id"]: r["text"] for r in surrogates.replace_personal_data(docs, "key").collect()}
+    first = re.fullmatch(r"Ms (\w+) met Mr\. (\w+) (\w+) and Mr (\w+)'s aunt\.", rows[0])
+    assert first and not re.search("Lee|Smith|Jean|van|Dyk|Neil", rows[0])
+    assert re.fullmatch(r"Then van Dyk called \+44 \d\d \d{4} \d{4}\.", rows[1])
+    assert re.fullmatch(rf"Mr {first[3]} left; \w+ {first[3]} came back\.", rows[2]), rows[2]
+
+
+def test_more_values_than_surrogates_of_their_format(spark):
+    # All numbers of two digits that begin with 1 are taken, so each surrogate needs a third digit.
+    keys = spark.createDataFrame([(f"phone|1{b}",) for b in range(10)], "key string")
+    found = [r["surrogate"] for r in surrogates.assign_surrogates(keys, "key").collect()]
+    assert len(set(found)) == 10 and all(re.fullmatch(r"1\d{2,}", s) for s in found)
+
+
 def test_languages_and_mixtures(spark):
     rng = random.Random(2)
     words = {"xx": ["kala", "mora", "tiku", "sano"], "yy": ["brend", "strug", "plomt", "gwerd"]}
