@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from brevity.functions import tokens
 from brevity import session as sess
-from brevity.operators import collector, corpus, filters, logs, sketches, trends
+from brevity.operators import collector, corpus, filters, history, logs, sketches, trends
 from brevity.plans import points, topics, validation
 from brevity.streaming import collector as stream_collector
 from brevity.streaming import feed, ingest, scoring, trending
@@ -57,6 +57,13 @@ def trending_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
     return trends.leaderboards(trends.sliding_tag_counts(tables.posts(spark, folder)))
 
 
+def trend_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stay of a tag in the top 10, with its length, height and accounts; see ``history.trend_history``."""
+    posts = tables.posts(spark, folder)
+    board = sess.stage(trends.top_k(trends.sliding_tag_counts(posts)), "trend-history-board")
+    return history.trend_history(posts, board)
+
+
 def trend_report(spark: SparkSession, folder: str) -> DataFrame:
     """The text report per window, which is also written as text: ``(window_end, line_no, line)``."""
     board = trends.leaderboards(trends.sliding_tag_counts(tables.posts(spark, folder)))
