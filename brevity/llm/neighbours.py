@@ -1,19 +1,20 @@
 """Approximate nearest neighbours by NN-descent and greedy graph search.
 
-The index is a graph with an edge from every vector to its nearest known neighbours.
-It starts from neighbours within small random cells. Each round then joins the graph
-with itself: vectors that have a neighbour in common meet at that neighbour, where their
-distances are taken, and every vector keeps the nearest it has met, until hardly any edge
-changes. A query walks the graph: it follows the edges of the best vectors it knows (its
-beam) until they lead to no better ones.
-
-How wide the beam must be depends on the number of vectors and on their spread. So the true
-neighbours of a sample of the queries are found by comparing them with every vector, and all
-queries walk on with twice the beam until the sample has found enough of its true neighbours.
+The vectors are dealt into blocks at random. The index of a block is a graph with an edge
+from every vector to its nearest known neighbours there. It starts from neighbours within
+small random cells. Each round then joins the graph with itself: vectors that have a
+neighbour in common meet at that neighbour, where their distances are taken, and every
+vector keeps the nearest it has met, until hardly any edge changes. A query walks the graph
+of every block: it follows the edges of the best vectors it knows (its beam) until they lead
+to no better ones. The best of all blocks are its neighbours.
+
+A block has a fixed size, so building the index takes time in proportion to the vectors, and a
+walk never leaves its task. How wide the beam must be depends on the spread of the vectors. So
+the true neighbours of a sample of the queries are found by comparing them with every vector,
+and the beam is doubled until the sample finds enough of its true neighbours.
 
 Equal vectors are one node, whose smallest ids are put back in at the end, so that many
-copies cannot fill up all edges. Groups have a fixed size: cells are divided into blocks,
-and a node meets at most ``EDGES`` neighbours of each direction, the nearest ones.
+copies cannot fill up all edges.
 
 Odd input: vectors that are null, empty or zero, or that hold a null or a value that is not
 finite, take no part, nor do those of another length than most; ties go to the smaller
@@ -30,27 +31,35 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brevity.session import stage
 
 EDGES = 24
 CELLS = 6
-BLOCK = 400
+CELL = 128
 MEETINGS = 6
-BEAM = 96
+BEAM = 48
+#: Vectors of a block, and queries that walk its graph in one task. Places in a block fit into 16 bits.
+BLOCK = 16_384
 #: The graph is finished when a round changes no more than this share of its edges.
 SETTLED = 0.05
 #: The share of the true neighbours that the sampled queries must have found, and their number.
 RECALL = 0.95
 SAMPLE = 200
-ENTRIES = 256
+ENTRIES = 512
+#: Vectors that a query follows in one step, and queries that walk side by side.
+STEP = 4
+ABREAST = 256
 SEED = 8
 
-_EDGE = "id long, near long, distance double"
+_FOUND = "query long, near long, distance double"
 
 
-def matrix(vectors: pd.Series | pa.Array) -> np.ndarray:
+def matrix(vectors: pd.Series | pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as rows, in double precision."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
     if isinstance(vectors, pa.Array):
         flat = vectors.flatten().to_numpy(zero_copy_only=False)
     else:
@@ -64,21 +73,6 @@ def _nearest(frame: DataFrame, key: str, count: int) -> DataFrame:
     return frame.withColumn("_place", F.dense_rank().over(order)).where(F.col("_place") <= count).drop("_place").distinct()
 
 
-def _meet(pdf: pd.DataFrame, count: int) -> pd.DataFrame:
-    """Among vectors that meet, each one's nearest others."""
-    pdf = pdf.drop_duplicates("id")
-    ids, points = pdf["id"].to_numpy(), matrix(pdf["vector"])
-    squares = (points**2).sum(axis=1)
-    apart = np.sqrt(np.maximum(squares[:, None] + squares[None, :] - 2 * points @ points.T, 0))
-    np.fill_diagonal(apart, np.inf)
-    count = min(count, len(ids) - 1)
-    if count < 1:
-        return pd.DataFrame({"id": [], "near": [], "distance": []})
-    best = np.argpartition(apart, count - 1, axis=1)[:, :count]
-    rows = np.repeat(np.arange(len(ids)), count)
-    return pd.DataFrame({"id": ids[rows], "near": ids[best.ravel()], "distance": apart[rows, best.ravel()]})
-
-
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """The vectors that take part, as ``id`` and ``vector``."""
     v = F.col("vector")
@@ -93,115 +87,166 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return good.where(F.size("vector") == (lengths["n"] if lengths else 0))
 
 
-def _first_edges(nodes: DataFrame) -> DataFrame:
-    """Neighbours within random cells: regions between random planes, divided into blocks."""
-    total = nodes.count()
-    bits = max(0, int(np.log2(max(total, 1) / BLOCK * 4)))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = matrix(batch.column("vector"))
-            rng = np.random.default_rng(SEED)
-            for cell in range(CELLS if len(points) else 0):
-                planes = rng.standard_normal((points.shape[1], bits))
-                sides = (points @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64)) if bits else np.zeros(len(points), np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), batch.column("vector"), pa.array(sides * CELLS + cell)], ["id", "vector", "cell"]
-                )
-
-    placed = nodes.mapInArrow(place, "id long, vector array<float>, cell long")
-    blocks = placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    divided = placed.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("id", "cell"), "blocks"))
-    near = divided.groupBy("cell", "block").applyInPandas(lambda pdf: _meet(pdf[["id", "vector"]], EDGES), _EDGE)
-    return stage(_nearest(near.withColumn("distance", F.round("distance", 9)), "id", EDGES), "graph")
+def _pack(who: np.ndarray, near: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """Edges as numbers that sort by node, then distance, then neighbour."""
+    length = np.clip(squares, 0, 3e38).astype(np.float32).view(np.uint32).astype(np.uint64)
+    return who.astype(np.uint64) << 48 | length << 16 | near.astype(np.uint64)
+
+
+def _unpack(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Node, neighbour and the edge's place among those of its node, for sorted edges."""
+    who = (edges >> 48).astype(np.int64)
+    begins = np.flatnonzero(np.diff(who, prepend=-1))
+    place = np.arange(len(who)) - np.repeat(begins, np.diff(begins, append=len(who)))
+    return who, (edges & 0xFFFF).astype(np.int64), place
+
+
+def _distinct(edges: np.ndarray) -> np.ndarray:
+    """Sorted edges, each once."""
+    edges = np.sort(edges)
+    return edges[np.append(True, edges[1:] != edges[:-1])[: len(edges)]]
+
+
+def _shortest(edges: np.ndarray) -> np.ndarray:
+    """The ``EDGES`` shortest edges of each node."""
+    edges = _distinct(edges)
+    return edges[_unpack(edges)[2] < EDGES]
+
+
+def _links(edges: np.ndarray, nodes: int) -> np.ndarray:
+    """Neighbours of each node along edges of both directions, filled up with the node itself."""
+    back = (edges & 0xFFFF) << 48 | edges & 0xFFFFFFFF0000 | edges >> 48
+    who, near, place = _unpack(_distinct(np.append(edges, _shortest(back))))
+    links = np.repeat(np.arange(nodes)[:, None], 2 * EDGES, axis=1)
+    links[who, place] = near
+    return links
+
+
+def _meet(points: np.ndarray, tables: np.ndarray, count: int) -> np.ndarray:
+    """Edges from each guest of a table to the nearest others there."""
+    found, seats = [np.zeros(0, np.uint64)], tables.shape[1]
+    count, step = min(count, seats), max(1, (1 << 21) // seats**2)
+    for low in range(0, len(tables), step):
+        at = tables[low : low + step]
+        guests = points[at]
+        squares = (guests**2).sum(axis=2)
+        apart = squares[:, :, None] + squares[:, None, :] - 2 * guests @ guests.transpose(0, 2, 1)
+        apart[at[:, :, None] == at[:, None, :]] = np.inf
+        best = np.argpartition(apart, count - 1, axis=2)[:, :, :count]
+        apart = np.take_along_axis(apart, best, axis=2)
+        near = np.take_along_axis(np.broadcast_to(at[:, None, :], (len(at), seats, seats)), best, axis=2)
+        real = np.isfinite(apart)
+        found.append(_pack(np.broadcast_to(at[:, :, None], near.shape)[real], near[real], apart[real]))
+    return np.concatenate(found)
+
+
+def descend(points: np.ndarray) -> np.ndarray:
+    """NN-descent within a block: the neighbours of each of its vectors, as places in the block."""
+    nodes, width = len(points), min(CELL, len(points))
+    bits = max(0, int(np.log2(nodes / width)))
+    seats = np.minimum(np.arange(0, nodes, width), nodes - width)[:, None] + np.arange(width)
+    rng = np.random.default_rng(SEED)
+    edges = np.zeros(0, np.uint64)
+    for _ in range(CELLS):
+        sides = (points @ rng.standard_normal((points.shape[1], bits)) > 0) @ (1 << np.arange(bits))
+        cells = np.argsort(sides, kind="stable")[seats]
+        edges = _shortest(np.append(edges, _meet(points, cells, EDGES)))
+    while True:
+        joined = _shortest(np.append(edges, _meet(points, _links(edges, nodes), MEETINGS)))
+        changed = len(np.setdiff1d(joined, edges, assume_unique=True))
+        edges = joined
+        if changed <= SETTLED * len(edges):
+            return _links(edges, nodes)
 
 
-def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The nearest others of each guest, for rows (``host``, ``id``, ``vector``) that come host by host.
+def build_graph(nodes: DataFrame) -> DataFrame:
+    """The neighbour graphs of ``nodes`` (``id``, ``vector``): these, their ``block`` and ``links``.
 
-    All hosts of a batch are worked on at once, their guests padded to one number; the
-    last host's rows wait for the next batch.
+    Links are places in the block, whose vectors are in order of their ids.
     """
-    hosts, ids, points = np.zeros(0, np.int64), np.zeros(0, np.int64), None
-    for batch in _with_end(batches):
-        if batch is not None:
-            if not batch.num_rows:
-                continue
-            fresh = matrix(batch.column("vector"))
-            hosts = np.append(hosts, batch.column("host").to_numpy())
-            ids = np.append(ids, batch.column("id").to_numpy())
-            points = fresh if points is None else np.concatenate([points, fresh])
-        if not len(hosts):
-            continue
-        done = int(np.searchsorted(hosts == hosts[-1], True)) if batch is not None else len(hosts)
-        if done:
-            yield _meet_at_hosts(hosts[:done], ids[:done], points[:done])
-            hosts, ids, points = hosts[done:], ids[done:], points[done:]
-
-
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
-
-
-def _meet_at_hosts(hosts: np.ndarray, ids: np.ndarray, points: np.ndarray) -> pa.RecordBatch:
-    begins = np.flatnonzero(np.diff(hosts, prepend=hosts[0] - 1))
-    sizes = np.diff(begins, append=len(hosts))
-    seats = begins[:, None] + np.arange(sizes.max())
-    there = np.arange(sizes.max()) < sizes[:, None]
-    seats = np.where(there, seats, 0)
-    guests = points[seats]
-    squares = (guests**2).sum(axis=2)
-    apart = squares[:, :, None] + squares[:, None, :] - 2 * guests @ guests.transpose(0, 2, 1)
-    apart[~(there[:, :, None] & there[:, None, :])] = np.inf
-    apart[:, np.arange(seats.shape[1]), np.arange(seats.shape[1])] = np.inf
-    count = min(MEETINGS, seats.shape[1])
-    best = np.argpartition(apart, count - 1, axis=2)[:, :, :count]
-    distance = np.sqrt(np.maximum(np.take_along_axis(apart, best, axis=2), 0)).ravel()
-    who = np.repeat(ids[seats][:, :, None], count, axis=2).ravel()
-    near = np.take_along_axis(np.broadcast_to(ids[seats][:, None, :], apart.shape), best, axis=2).ravel()
-    real = np.isfinite(distance)
-    return pa.RecordBatch.from_arrays([pa.array(who[real]), pa.array(near[real]), pa.array(distance[real])], ["id", "near", "distance"])
-
-
-def build_graph(nodes: DataFrame) -> DataFrame:
-    """The neighbour graph of ``nodes`` (``id``, ``vector``): ``id``, ``near``, ``distance``."""
-    graph = _first_edges(nodes)
+    blocks = max(1, -(-nodes.count() // (BLOCK * 3 // 4)))
+
+    def build(block: pa.Table) -> pa.Table:
+        block = block.sort_by("id")
+        links = descend(matrix(block["vector"])).astype(np.int32)
+        return block.append_column("links", pa.array(list(links), pa.list_(pa.int32())))
+
+    dealt = nodes.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
+    schema = T.StructType([*dealt.schema, T.StructField("links", T.ArrayType(T.IntegerType()))])
+    return stage(dealt.groupBy("block").applyInArrow(build, schema), "graph")
+
+
+def _walk(points: np.ndarray, links: np.ndarray, asked: np.ndarray, beam: int) -> np.ndarray:
+    """The places of the ``beam`` best vectors that each query finds in a block; -1 where there are fewer."""
+    squares, rows = (points**2).sum(axis=1), np.arange(len(asked))[:, None]
+    doors = np.unique(np.linspace(0, len(points) - 1, ENTRIES).astype(np.int64))
+    known = np.zeros((len(asked), len(points)), dtype=bool)
+    known[:, doors] = True
+    # The square of the query itself is the same for all, so it is left out.
+    apart = squares[doors] - 2 * asked @ points[doors].T
+    best, ahead = np.broadcast_to(doors, apart.shape), np.ones(apart.shape, dtype=bool)
     while True:
-        guests = both_ways(graph).select(F.col("id").alias("host"), F.col("near").alias("id")).distinct()
-        seated = guests.join(nodes, "id").select("host", "id", "vector").repartition("host").sortWithinPartitions("host")
-        met = seated.mapInArrow(_meetings, _EDGE)
-        # Distances are rounded so that a pair measured twice counts once.
-        joined = stage(_nearest(graph.unionByName(met.withColumn("distance", F.round("distance", 9))), "id", EDGES), "graph")
-        changed = joined.join(graph.select("id", "near"), ["id", "near"], "left_anti").count()
-        graph = joined
-        if changed <= SETTLED * graph.count():
-            return graph
-
-
-def both_ways(graph: DataFrame) -> DataFrame:
-    """The graph with its edges reversed too, as many per node at most."""
-    back = graph.select(F.col("near").alias("id"), F.col("id").alias("near"), "distance")
-    return graph.unionByName(_nearest(back, "id", EDGES)).distinct()
-
-
-def _distances(pairs: DataFrame, schema: str) -> DataFrame:
-    """Replace the vectors ``vector`` and ``theirs`` of each pair by their Euclidean distance."""
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            apart = np.sqrt(((matrix(batch.column("vector")) - matrix(batch.column("theirs"))) ** 2).sum(axis=1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("query"), batch.column("near"), pa.array(apart, pa.float64())], ["query", "near", "distance"]
-            )
-
-    return pairs.select("query", "near", "vector", "theirs").mapInArrow(measure, schema)
-
-
-def _true_neighbours(nodes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest other nodes of a sample of the queries, from all distances: ``query``, ``near``."""
-    sample = queries.orderBy(F.xxhash64("query")).limit(SAMPLE).toPandas()
-    names, wanted = sample["query"].to_numpy(dtype=np.int64), matrix(sample["vector"])
+        if best.shape[1] > beam:
+            kept = np.argpartition(apart, beam - 1, axis=1)[:, :beam]
+            best, apart, ahead = (np.take_along_axis(x, kept, axis=1) for x in (best, apart, ahead))
+        ahead &= np.isfinite(apart)
+        going = np.flatnonzero(ahead.any(axis=1))
+        if not len(going):
+            return np.where(np.isfinite(apart), best, -1)
+        step = min(STEP, best.shape[1])
+        next_ones = np.argpartition(np.where(ahead, apart, np.inf)[going], step - 1, axis=1)[:, :step]
+        real = ahead[going[:, None], next_ones]
+        ahead[going[:, None], next_ones] = False
+        reached = np.where(real[:, :, None], links[best[going[:, None], next_ones]], doors[0]).reshape(len(going), -1)
+        reached.sort(axis=1)
+        new = ~known[going[:, None], reached]
+        new[:, 1:] &= reached[:, 1:] != reached[:, :-1]
+        query, seat = np.nonzero(new)
+        near, query = reached[query, seat], going[query]
+        known[query, near] = True
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        width = int(place.max(initial=-1)) + 1
+        found, far = np.zeros((len(asked), width), np.int64), np.full((len(asked), width), np.inf)
+        found[query, place] = near
+        far[query, place] = squares[near] - 2 * np.einsum("ij,ij->i", asked[query], points[near])
+        best, apart = np.append(best, found, axis=1), np.append(apart, far, axis=1)
+        ahead = np.append(ahead, np.ones((len(rows), width), dtype=bool), axis=1)
+
+
+def _walk_blocks(graph: DataFrame, queries: DataFrame, beam: int, k: int) -> DataFrame:
+    """The ``k`` nearest nodes that each query finds in all blocks: ``query``, ``near``, ``distance``."""
+
+    def walk(block: pa.Table, guests: pa.Table) -> pa.Table:
+        found = [pa.table({"query": pa.array([], pa.int64()), "near": pa.array([], pa.int64()), "distance": pa.array([], pa.float64())})]
+        if block.num_rows and guests.num_rows:
+            block = block.sort_by("id")
+            ids, points = block["id"].to_numpy(), matrix(block["vector"])
+            links = matrix(block["links"]).astype(np.int64)
+            names, asked = guests["query"].to_numpy(), matrix(guests["vector"])
+            for low in range(0, len(names), ABREAST):
+                best = np.sort(_walk(points, links, asked[low : low + ABREAST], beam), axis=1)
+                query, seat = np.nonzero(best >= 0)
+                near, query = best[query, seat], query + low
+                apart = np.sqrt(((points[near] - asked[query]) ** 2).sum(axis=1))
+                order = np.lexsort((near, apart, query))
+                order = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+                found.append(pa.table({"query": names[query[order]], "near": ids[near[order]], "distance": apart[order]}))
+        return pa.concat_tables(found)
+
+    # Many queries come to a block in several parties.
+    parties = max(1, -(-queries.count() // BLOCK))
+    spark = graph.sparkSession
+    hosts = graph.join(F.broadcast(spark.range(parties).toDF("party")))
+    blocks = F.broadcast(graph.select(F.col("block").alias("host")).distinct())
+    guests = queries.select("query", "vector", F.pmod(F.xxhash64("query"), F.lit(parties)).alias("party")).join(blocks)
+    met = hosts.groupBy("block", "party").cogroup(guests.groupBy("host", "party")).applyInArrow(walk, _FOUND)
+    return _nearest(met, "query", k)
+
+
+def _true_neighbours(nodes: DataFrame, sample: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest other nodes of a few queries, from all distances: ``query``, ``near``."""
+    few = sample.toPandas()
+    names, wanted = few["query"].to_numpy(dtype=np.int64), matrix(few["vector"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,57 +260,25 @@ def _true_neighbours(nodes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                     [pa.array(np.full(len(best), query)), pa.array(ids[best]), pa.array(apart[best])], ["query", "near", "distance"]
                 )
 
-    near = nodes.mapInArrow(compare, "query long, near long, distance double")
+    near = nodes.mapInArrow(compare, _FOUND)
     return stage(_nearest(near, "query", k).select("query", "near"), "true-neighbours")
 
 
 def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: int = BEAM, k: int = 10) -> DataFrame:
-    """Walk the graph from each query (``query``, ``vector``): the best nodes found, as ``query``, ``near``, ``distance``.
+    """Walk the graphs from each query (``query``, ``vector``): the best nodes found, as ``query``, ``near``, ``distance``.
 
-    The beam is doubled until the sampled queries know ``RECALL`` of their ``k`` nearest nodes,
-    or until there is nothing left to follow.
+    There are ``k`` of them and one more, as a query may be a node itself. The beam is doubled
+    until the sampled queries find ``RECALL`` of their ``k`` nearest nodes, or until it holds a block.
     """
-    schema = "query long, near long, distance double"
-    doors = nodes.orderBy(F.xxhash64("id")).limit(ENTRIES).toPandas()
-    door_ids, door_points = doors["id"].to_numpy(dtype=np.int64), matrix(doors["vector"])
-
-    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for query, point in zip(batch.column("query").to_pylist(), matrix(batch.column("vector"))):
-                apart = np.sqrt(((door_points - point) ** 2).sum(axis=1))
-                best = np.argsort(apart, kind="stable")[: beam // 4]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([query] * len(best), pa.int64()), pa.array(door_ids[best]), pa.array(apart[best])],
-                    ["query", "near", "distance"],
-                )
-
-    edges = stage(both_ways(graph).select(F.col("id").alias("at"), F.col("near").alias("next")), "graph-edges")
-    points = nodes.select(F.col("id").alias("near"), F.col("vector").alias("theirs"))
-    # A query that is a node itself also starts from its own edges.
-    own = graph.join(queries.select(F.col("query").alias("id")), "id", "left_semi").select(F.col("id").alias("query"), "near", "distance")
-    order = Window.partitionBy("query").orderBy("distance", "near")
-
-    def keep(frame: DataFrame) -> DataFrame:
-        """As many again as the beam holds stay in reserve, for a wider one."""
-        return stage(frame.withColumn("place", F.dense_rank().over(order)).where(F.col("place") <= 2 * beam).distinct(), "search")
-
-    truth = _true_neighbours(nodes, queries, k)
-    wanted = truth.count()
-    known = keep(queries.mapInArrow(enter, schema).unionByName(own).withColumn("followed", F.lit(False)))
-    while True:
-        in_beam = F.col("place") <= beam
-        ahead = known.where(in_beam & ~F.col("followed")).select("query", F.col("near").alias("at"))
-        if ahead.isEmpty():
-            found = truth.join(known, ["query", "near"], "left_semi").count()
-            if found >= RECALL * wanted or known.where(~F.col("followed")).isEmpty():
-                return known.select("query", "near", "distance")
-            beam *= 2
-            continue
-        reached = ahead.join(edges, "at").select("query", F.col("next").alias("near")).distinct()
-        new = reached.join(known.select("query", "near"), ["query", "near"], "left_anti")
-        measured = _distances(new.join(points, "near").join(queries, "query"), schema)
-        followed = known.withColumn("followed", F.col("followed") | in_beam).drop("place")
-        known = keep(followed.unionByName(measured.withColumn("followed", F.lit(False))))
+    sample = stage(queries.orderBy(F.xxhash64("query")).limit(SAMPLE), "sampled-queries")
+    truth = _true_neighbours(nodes, sample, k)
+    wanted, beam = truth.count(), max(beam, k + 1)
+    while beam < BLOCK:
+        found = truth.join(_walk_blocks(graph, sample, beam, k + 1), ["query", "near"], "left_semi").count()
+        if found >= RECALL * wanted:
+            break
+        beam *= 2
+    return _walk_blocks(graph, queries, beam, k + 1)
 
 
 def nearest_neighbours(
@@ -285,9 +298,7 @@ def nearest_neighbours(
     found = search(build_graph(nodes), nodes, queries, k=k)
     # Copies of a node are those with its vector; the node is the first of them.
     members = copies.join(nodes.select(F.col("id").alias("near"), "vector"), "vector").select("near", "id")
-    points = nodes.select(F.col("id").alias("near"), F.col("vector").alias("theirs"))
-    exact = _distances(found.join(points, "near").join(queries, "query"), "query long, near long, distance double")
-    ranked = exact.distinct().join(members, "near").where("id != query")
+    ranked = found.join(members, "near").where("id != query")
     order = Window.partitionBy("query").orderBy("distance", "id")
     return (
         ranked.withColumn("rank", F.row_number().over(order))

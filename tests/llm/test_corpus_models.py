@@ -150,6 +150,26 @@ def test_the_beam_widens_until_neighbours_are_found(spark):
     assert right >= 0.9 * 300
 
 
+def test_neighbours_are_found_across_blocks(spark, monkeypatch):
+    """No graph outgrows a block, every vector lies in one, and queries meet the blocks in several parties."""
+    monkeypatch.setattr(neighbours, "BLOCK", 400)
+    points = np.random.default_rng(7).standard_normal((2000, 16)).astype(np.float32)
+    nodes = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, vector array<float>")
+    queries = nodes.where("id < 500").withColumnRenamed("id", "query")
+    graph = neighbours.build_graph(nodes)
+    sizes = [r["count"] for r in graph.groupBy("block").count().collect()]
+    assert len(sizes) > 4 and max(sizes) <= 400 and sum(sizes) == 2000
+    found = {}
+    for r in neighbours.search(graph, nodes, queries).collect():
+        found.setdefault(r["query"], []).append(r["near"])
+    assert all(len(near) == len(set(near)) == 11 for near in found.values())
+    right = 0
+    for i in range(500):
+        apart = ((points - points[i]) ** 2).sum(axis=1)
+        right += len(set(np.argsort(apart)[:11].tolist()) & set(found[i]))
+    assert right >= 0.9 * 5500
+
+
 def test_no_vectors_have_no_neighbours(spark):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     found = neighbours.nearest_neighbours(vectors, F.col("id") % 100 == 0)
