@@ -7,6 +7,7 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from brevity import queries as q
@@ -120,3 +121,13 @@ def test_vector_index_categories(spark):
     pts = points.with_dense_features(points.parse_libsvm(df), 2)
     cats = {(r.feature, r.value): r.category for r in points.category_rows(spark, points.fit_indexer(pts)).collect()}
     assert cats == {(1, 0.0): 0, (1, -1.0): 1, (1, 5.0): 2, (1, 7.0): 3}
+
+
+def test_forests_leave_out_features_that_are_the_same_in_all_rows(spark):
+    rows = [(float(i % 4), Vectors.sparse(1000, {7: float(i % 4), 500: 1.0, 900: float(i % 3)})) for i in range(80)]
+    train = spark.createDataFrame(rows, ["label", "features"])
+    model = points.fit_forest(train, None, num_trees=5, max_depth=4)
+    assert model.stages[-1].numFeatures == 2
+    assert model.transform(train).where("prediction between 0 and 3").count() == 80
+    same = spark.createDataFrame([(float(i), Vectors.sparse(3, {1: 1.0})) for i in range(9)], ["label", "features"])
+    assert points.fit_forest(same, None, num_trees=2).transform(same).count() == 9
