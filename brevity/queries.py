@@ -49,7 +49,8 @@ def rank_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 def trending_top_k(spark: SparkSession, folder: str, k: int = trends.TOP_K) -> DataFrame:
     """The ``k`` most used tags per window: ``(window_end, rank, tag, n)``."""
-    return trends.top_k(trends.sliding_tag_counts(tables.posts(spark, folder)), k)
+    posts = tables.posts(spark, folder)
+    return trends.top_k(trends.sliding_tag_counts(posts, parts=trends.parts_for(posts)), k)
 
 
 def trending_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +61,7 @@ def trending_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
 def trend_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every stay of a tag in the top 10, with its length, height and accounts; see ``history.trend_history``."""
     posts = tables.posts(spark, folder)
-    board = sess.stage(trends.top_k(trends.sliding_tag_counts(posts)), "trend-history-board")
+    board = sess.stage(trends.top_k(trends.sliding_tag_counts(posts, parts=trends.parts_for(posts))), "trend-history-board")
     return history.trend_history(posts, board)
 
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from brevity import queries as q
+from brevity import session as sess
 from brevity.operators import trends
 
 
@@ -49,3 +52,15 @@ def test_leaderboards_read_the_feed_once(spark, sf001):
         # No task receives all tags of a window: only each group's leaders meet there.
         below = plan[plan.index("Exchange hashpartitioning") :]
         assert re.search(r"Filter \(_place#\d+ <= 10\)", below[: below.index("Exchange", 10)])
+
+
+@pytest.mark.parametrize("query", [q.trend_history])
+def test_larger_feeds_are_ranked_in_more_parts(spark, sf0001, monkeypatch, query):
+    """Tasks keep their size as the feed grows, however few partitions a shuffle has by default."""
+    posts = spark.read.parquet(f"{sf0001}/posts.parquet").count()
+    monkeypatch.setattr(trends, "PART_POSTS", posts // 23)
+    plans, stage = [], sess.stage
+    monkeypatch.setattr(sess, "stage", lambda df, name: plans.append(_plan(df)) or stage(df, name))
+    plans.append(_plan(query(spark, sf0001)))
+    dealt = re.findall(r"Exchange hashpartitioning\(tag#\d+, block#\d+L?, (\d+)\)", "".join(plans))
+    assert dealt and all(int(parts) >= 23 for parts in dealt)
