@@ -53,9 +53,14 @@ def trending_top_k(spark: SparkSession, folder: str, k: int = trends.TOP_K) -> D
     return trends.top_k(trends.sliding_tag_counts(posts, parts=trends.parts_for(posts)), k)
 
 
+def _boards(posts: DataFrame) -> DataFrame:
+    parts = trends.parts_for(posts)
+    return trends.leaderboards(trends.sliding_tag_counts(posts, parts=parts), parts=parts)
+
+
 def trending_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
     """Top 10 per window with the distinct-tag total: ``(window_end, rank, tag, n, total)``."""
-    return trends.leaderboards(trends.sliding_tag_counts(tables.posts(spark, folder)))
+    return _boards(tables.posts(spark, folder))
 
 
 def trend_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +72,7 @@ def trend_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def trend_report(spark: SparkSession, folder: str) -> DataFrame:
     """The text report per window, which is also written as text: ``(window_end, line_no, line)``."""
-    board = trends.leaderboards(trends.sliding_tag_counts(tables.posts(spark, folder)))
+    board = _boards(tables.posts(spark, folder))
     lines = sess.stage(trends.report_lines(board), "trend-report")
     trends.write_report(lines, sess.scratch_dir(spark, "trend-report-text"))
     return lines
