@@ -43,7 +43,9 @@ def distinct_tags_per_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Every tag of every window with its rank: ``(window_end, tag, n, rank)``."""
-    ranked = trends.rank_tags(trends.sliding_tag_counts(tables.posts(spark, folder)))
+    posts = tables.posts(spark, folder)
+    parts = trends.parts_for(posts)
+    ranked = trends.rank_tags(trends.sliding_tag_counts(posts, parts=parts).repartition(parts, "window_end"))
     return ranked.select("window_end", "tag", "n", "rank")
 
 

@@ -54,7 +54,7 @@ def test_leaderboards_read_the_feed_once(spark, sf001):
         assert re.search(r"Filter \(_place#\d+ <= 10\)", below[: below.index("Exchange", 10)])
 
 
-@pytest.mark.parametrize("query", [q.trend_history, q.trend_report])
+@pytest.mark.parametrize("query", [q.rank_tags, q.trend_history, q.trend_report])
 def test_larger_feeds_are_ranked_in_more_parts(spark, sf0001, monkeypatch, query):
     """Tasks keep their size as the feed grows, however few partitions a shuffle has by default."""
     posts = spark.read.parquet(f"{sf0001}/posts.parquet").count()
