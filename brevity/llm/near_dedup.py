@@ -191,6 +191,11 @@ def _sketches(docs: DataFrame, words: int, bands: int) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id long, n_shingles long, one long, two long, keys array<long>")
 
 
+def _sent(few: DataFrame) -> DataFrame:
+    """Send a table of ids to the rows it is joined with, unless it is long, so that those need no shuffle."""
+    return F.broadcast(few) if few.count() <= BROADCAST_IDS else few
+
+
 def _sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     """The full sets of the documents in ``ids``: ``id``, ``shingles``."""
 
@@ -205,20 +210,32 @@ def _sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
                     ["id", "shingles"],
                 )
 
-    few = ids.count() <= BROADCAST_IDS
-    wanted = docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
-    return wanted.mapInArrow(full, "id long, shingles array<long>").dropDuplicates(["id"])
+    wanted = docs.join(_sent(ids), "doc_id", "left_semi")
+    sets = stage(wanted.mapInArrow(full, "id long, shingles array<long>"), "near-sets")
+    # Sets are large, so they are shuffled only where ids do repeat.
+    return sets if sets.count() == ids.count() else stage(sets.dropDuplicates(["id"]), "near-sets")
 
 
-def _crowds(buckets: DataFrame, degrees: DataFrame) -> DataFrame:
-    """For each bucket the member that shares most buckets with others, and whether it is small."""
-    known = buckets.join(degrees, "id").groupBy("bucket").agg(
-        F.max(F.struct("degree", (-F.col("id")).alias("least"))).alias("best"),
-        F.count(F.lit(1)).alias("members"),
-        F.sum("size").alias("held"),
-    )
-    small = (F.col("members") <= OUTRIGHT) & (F.col("held") <= HELD)
-    return known.select("bucket", (-F.col("best.least")).alias("hub"), small.alias("outright"))
+def _hubs(sketches: DataFrame) -> DataFrame:
+    """Documents that share a band with others, as ``bucket``, ``id``, ``size`` and ``degree``.
+
+    ``degree`` says how much a document shares. Buckets of several bands are one if the same member, their
+    hub, shares most; it gives the bucket its name.
+    """
+    entries = sketches.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), F.explode("keys").alias("band"))
+    in_band, of_id = Window.partitionBy("band"), Window.partitionBy("id")
+    banded = entries.withColumn("members", F.count(F.lit(1)).over(in_band)).where("members > 1")
+    known = banded.withColumn("degree", F.sum("members").over(of_id))
+    hub = F.min(F.struct((-F.col("degree")).alias("degree"), "id")).over(in_band)["id"]
+    return known.select(hub.alias("bucket"), "id", "size", "degree").repartition("bucket").dropDuplicates(["bucket", "id"])
+
+
+def _crowds(buckets: DataFrame) -> DataFrame:
+    """Adds to each member its bucket's ``hub``, who shares most, and whether the bucket is small (``outright``)."""
+    bucket = Window.partitionBy("bucket")
+    hub = F.min(F.struct((-F.col("degree")).alias("degree"), "id")).over(bucket)["id"]
+    small = (F.count(F.lit(1)).over(bucket) <= OUTRIGHT) & (F.sum("size").over(bucket) <= HELD)
+    return buckets.select("bucket", "id", "size", "degree", hub.alias("hub"), small.alias("outright"))
 
 
 def link_members(ids: np.ndarray, sets: pa.ListArray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -257,14 +274,15 @@ def _compare_outright(members: DataFrame, sets: DataFrame, percent: int) -> Data
         nodes, least = link_members(table["id"].to_numpy(), table["shingles"].combine_chunks(), percent)
         return pa.table({"a": nodes, "b": least})
 
-    return members.join(sets, "id").groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
+    return sets.join(_sent(members), "id").groupBy("bucket").applyInArrow(compare, "a long, b long")
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Compare members with their hubs on full sets: are they similar, and in which shingles do they differ."""
-    hub = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("theirs"))
+    hubs = pairs.select(F.col("hub").alias("id")).distinct()
+    hub = sets.join(_sent(hubs), "id", "left_semi").select(F.col("id").alias("hub"), F.col("shingles").alias("theirs"))
     more, less = F.array_except("shingles", "theirs"), F.array_except("theirs", "shingles")
-    both = pairs.join(sets, "id").join(hub, "hub").select(
+    both = sets.join(_sent(pairs), "id").join(hub, "hub").select(
         "hub", "id", F.size("shingles").alias("size"), F.size("theirs").alias("hub_size"), more.alias("more"), less.alias("less")
     )
     common, union = F.col("size") - F.size("more"), F.col("hub_size") + F.size("more")
@@ -311,9 +329,9 @@ def _divide(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
          + percent * (F.col("more") + F.col("lost") - F.col("less_turned"))).alias("weight"),
         ((100 - percent) * (F.col("hub_size") + F.col("gained") - F.col("lost"))).alias("limit"),
     )
-    nearest = weighed.groupBy("bucket").agg(F.min(F.struct("weight", "id")).alias("centre"))
+    nearest = F.min(F.struct("weight", "id")).over(Window.partitionBy("bucket"))
     central = stage(
-        weighed.join(nearest, "bucket").select(
+        weighed.withColumn("centre", nearest).select(
             "bucket", "id", "size", F.col("centre.id").alias("centre"),
             ((F.col("id") == F.col("centre.id")) | (F.col("weight") + F.col("centre.weight") <= F.col("limit"))).alias("near"),
         ),
@@ -329,52 +347,47 @@ def _divide(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     # Similar sets differ in few shingles, so two that share a deviation share one of their first few in any
     # order. The rarest come first: what sets a member apart is then held by hardly any other.
     few = F.floor(F.col("size") * (100 - percent) / percent)
-    holders = deviations.groupBy("bucket", "shingle").agg(F.count(F.lit(1)).alias("holders"))
+    holders = Window.partitionBy("bucket", "shingle")
     rarest = Window.partitionBy("bucket", "id").orderBy("holders", "shingle")
-    first = stage(
-        deviations.join(holders, ["bucket", "shingle"])
+    first = (
+        deviations.withColumn("holders", F.count(F.lit(1)).over(holders))
         .join(central, ["bucket", "id"])
         .withColumn("place", F.row_number().over(rarest))
         .where((F.col("place") <= few + 1) & (F.col("holders") > 1))
-        .select("bucket", "id", "shingle", "near"),
-        "near-first",
     )
-    shared = first.groupBy("bucket", "shingle").agg(
-        F.count(F.lit(1)).alias("n"), F.min("near").alias("done"),
-        F.xxhash64(F.count(F.lit(1)), F.bit_xor(F.xxhash64("id")), F.bit_xor(F.xxhash64("id", F.lit(SEED)))).alias("part"),
-    ).where("n > 1 and not done")
-    parts = first.select("bucket", "shingle", "id").join(shared, ["bucket", "shingle"])
-    return links, stage(parts.select(F.col("part").alias("bucket"), "id").distinct(), "near-buckets")
+    # Shingles with the same holders make one bucket.
+    n = F.count(F.lit(1)).over(holders)
+    part = F.xxhash64(
+        n, F.bit_xor(F.xxhash64("id")).over(holders), F.bit_xor(F.xxhash64("id", F.lit(SEED))).over(holders)
+    )
+    shared = first.select("id", n.alias("n"), F.min("near").over(holders).alias("done"), part.alias("bucket"))
+    return links, shared.where("n > 1 and not done").select("bucket", "id").repartition("bucket").distinct()
 
 
 def similar_groups(docs: DataFrame, sketches: DataFrame, words: int, percent: int) -> DataFrame:
     """Groups (``node``, ``component``) of similar documents among those in ``sketches``, one per distinct set."""
-    entries = sketches.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), F.explode("keys").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    banded = stage(entries.join(shared, "bucket"), "near-buckets")
-    degrees = stage(banded.groupBy("id").agg(F.sum("members").alias("degree"), F.first("size").alias("size")), "near-degrees")
-    sets = stage(_sets(docs, degrees.select(F.col("id").alias("doc_id")), words), "near-sets")
-    # Buckets of several bands with the same hub are one.
-    buckets = stage(
-        banded.select("bucket", "id").join(_crowds(banded.select("bucket", "id"), degrees), "bucket").select(F.col("hub").alias("bucket"), "id").distinct(), "near-buckets"
-    )
-    groups = degrees.select(F.col("id").alias("node"), F.col("id").alias("component"))
-    while not buckets.isEmpty():
-        members = stage(buckets.join(_crowds(buckets, degrees), "bucket"), "near-members")
-        found = stage(_compare_outright(members.where("outright").select("bucket", "id"), sets, percent), "near-found")
-        groups = groups.toDF("a", "b").unionByName(found)
+    members = stage(_crowds(_hubs(sketches)), "near-members")
+    degrees = stage(members.groupBy("id").agg(F.max("size").alias("size"), F.max("degree").alias("degree")), "near-degrees")
+    sets = _sets(docs, degrees.select(F.col("id").alias("doc_id")), words)
+    links = degrees.select(F.col("id").alias("a"), F.col("id").alias("b"))
+    while True:
+        small = members.where("outright").select("bucket", "id")
+        links = links.unionByName(stage(_compare_outright(small, sets, percent), "near-found"))
         pairs = members.where("not outright and id != hub").select("bucket", "hub", "id")
         if pairs.isEmpty():
-            return connected_components(groups)
+            return connected_components(links)
         compared = stage(_compare(pairs.select("hub", "id").distinct(), sets, percent), "near-pairs")
         through, parts = _divide(pairs.join(compared, ["hub", "id"]), percent)
-        links = compared.where("similar").select(F.col("hub").alias("a"), F.col("id").alias("b"))
-        groups = connected_components(groups.unionByName(links).unionByName(through))
-        # A bucket within one group has nothing left to connect.
-        placed = parts.join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id"))
+        links = links.unionByName(compared.where("similar").select(F.col("hub").alias("a"), F.col("id").alias("b"))).unionByName(through)
+        members = stage(_crowds(parts.join(degrees, "id")), "near-members")
+        if members.where("not outright").isEmpty():
+            continue
+        # A bucket within one group has nothing left to connect and need not be divided again.
+        groups = connected_components(links)
+        placed = members.join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id"))
         split = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-        buckets = stage(parts.join(split.select("bucket"), "bucket", "left_semi"), "near-buckets")
-    return groups
+        members = stage(members.join(split.select("bucket"), "bucket", "left_semi"), "near-members")
+        links = groups.toDF("a", "b")
 
 
 def find_near_copies(
