@@ -48,6 +48,8 @@ def update_state(landing: DataFrame, landing_path: str, files_per_batch: int) ->
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     # Reserving space for logs takes megabytes per partition, however little it holds.
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    # Otherwise an executor keeps the state of every partition it has had in memory, also after the stream has ended.
+    session.conf.set("spark.sql.streaming.stateStore.unloadOnCommit", "true")
     changes = (
         session.readStream.schema(landing.schema)
         .option("maxFilesPerTrigger", files_per_batch)

@@ -42,7 +42,8 @@ ROWS = 4
 MISSED = 1e-6
 SLOTS = 1 << 20
 SEED = 20
-PIECE = 1 << 21
+#: Bytes of text whose words are hashed at once. A worker's tables and temporary arrays take many times as much.
+PIECE = 1 << 18
 BROADCAST_IDS = 2_000_000
 #: Buckets with up to so many members, and so many shingles in all, are compared within one task; others are divided.
 OUTRIGHT = 256
@@ -94,7 +95,7 @@ def _word_hashes(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Word hashes of successive texts, as (first text, hashes, index of the text of each), a few MB at a time."""
+    """Word hashes of successive texts, as (first text, hashes, index of the text of each), a piece at a time."""
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
     low = 0
@@ -112,12 +113,13 @@ def _pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 def _cut_long(data: np.ndarray) -> Iterator[np.ndarray]:
     """Cut one very long text at white space."""
-    while len(data) > PIECE:
-        spaces = np.flatnonzero(_SPACE[data[PIECE:]])
-        at = PIECE + int(spaces[0]) if len(spaces) else len(data)
-        yield data[:at]
-        data = data[at:]
-    yield data
+    spaces, low = np.flatnonzero(_SPACE[data]), 0
+    while len(data) - low > PIECE:
+        at = np.searchsorted(spaces, low + PIECE)
+        high = int(spaces[at]) if at < len(spaces) else len(data)
+        yield data[low:high]
+        low = high
+    yield data[low:]
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
