@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import time
 
 from pyspark.sql import functions as F
@@ -97,6 +98,30 @@ def test_runs_report_each_window_once_and_expire_their_panes(spark):
     assert_same(spark_rows(reported.select(*columns)), spark_rows(want.select(*columns)), "rising tags over two runs")
 
 
+def test_a_micro_batch_ranks_its_panes_without_reading_them_back(spark, monkeypatch):
+    # Made-up posts, some of them without a text or an arrival, each delivered twice; the second batch ends windows of the first.
+    base = dt.datetime(2026, 11, 2, tzinfo=dt.timezone.utc)
+    rows = [(i, 1, base, base + dt.timedelta(seconds=7 * i), "en", f"#all #t{i % 13}") for i in range(200)]
+    rows += [(200, 1, base, base, "en", None), (201, 1, base, None, "en", "lost"), (None, None, None, base, None, "#all")]
+    posts = spark.createDataFrame(rows, POST_SCHEMA)
+    batches = [posts.where("post_id < 90 or post_id is null or post_id > 199"), posts.where("post_id between 90 and 199")]
+    job, plans = LeaderboardStream(spark, scratch_dir(spark, "once")), []
+    monkeypatch.setattr(
+        job, "_write_results",
+        lambda results, mb, write=job._write_results: plans.append(results._jdf.queryExecution().executedPlan().toString()) or write(results, mb),
+    )
+    for mb, batch in enumerate(batches):
+        job.process(batch.unionAll(batch), mb)
+    # The panes just counted are ranked from memory; the table is read for those of other micro-batches only.
+    assert len(plans) == 2
+    for mb, plan in enumerate(plans):
+        assert "InMemoryTableScan" in plan and re.search(rf"NOT \(mb#\d+ = {mb}\)", plan)
+    job.finish()
+    got = spark_rows(job.results().select("window_end", "rank", "tag", "n", "total"))
+    arrived = posts.unionAll(posts).where("received_at is not null")
+    assert_same(got, spark_rows(trends.leaderboards(trends.sliding_tag_counts(arrived))), "boards over two micro-batches")
+
+
 def test_event_time_stream_matches_batch_over_batches(spark, sf0001):
     posts = tables.posts(spark, sf0001)
     folder = _landing(spark, posts, "landing-event", n_parts=4)
