@@ -122,6 +122,17 @@ def test_a_micro_batch_ranks_its_panes_without_reading_them_back(spark, monkeypa
     assert_same(got, spark_rows(trends.leaderboards(trends.sliding_tag_counts(arrived))), "boards over two micro-batches")
 
 
+def test_a_leaderboard_stream_reads_only_the_columns_it_needs(spark, monkeypatch):
+    folder, seen = scratch_dir(spark, "landing-columns"), []
+    # A made-up post.
+    at = dt.datetime(2026, 11, 2, tzinfo=dt.timezone.utc)
+    spark.createDataFrame([(1, 1, at, at, "en", "#tag")], POST_SCHEMA).coalesce(1).write.parquet(folder)
+    monkeypatch.setattr(LeaderboardStream, "process", lambda self, batch, mb: seen.append(batch.columns))
+    for settings in ({}, {"time_col": "created_at"}, {"row_filter": F.col("lang") == "en"}, {"items": trends.tag_occurrences}):
+        LeaderboardStream(spark, scratch_dir(spark, "columns"), **settings).run(_stream(spark, folder))
+    assert seen == [["received_at", "text"], ["received_at", "created_at", "text"], POST_SCHEMA.names, POST_SCHEMA.names]
+
+
 def test_event_time_stream_matches_batch_over_batches(spark, sf0001):
     posts = tables.posts(spark, sf0001)
     folder = _landing(spark, posts, "landing-event", n_parts=4)
