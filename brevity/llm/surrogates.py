op2_personal_data_surrogates: look for each kind of data only where it can begin

Symptom: Finding the documents with personal data took nearly all the CPU time of the replacement.
Evidence: One pattern with nine alternatives was tried at every character of every text, in two passes. The two stages that do this took 141 of about 145 task seconds over 0.10 GB.
Fix: Numbers and titled names are tried only at characters they can begin with, e-mail addresses only in texts with an @, IPv6 addresses only in texts with two colons that may belong to one. The whole pattern runs only over documents that have something to replace.
Effect: at 0.6 GB of input CPU 1209 -> 434 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 46 -> 15 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 10161 -> 2820 s, shuffle 0.48 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 12.50 -> 12.51 GB, longest task 117 -> 32 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 0.6 GB of input CPU 487 -> 222 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -52,7 +52,10 @@ WORD = r"\p{Lu}(?:\p{L}+|(?=['’]\p{Lu}))(?:['’-]\p{Lu}\p{L}+)*"
 NAME = rf"(?<!\p{{L}}){TITLES}(?:{PARTICLE})*{WORD}(?: (?:{PARTICLE})*{WORD})?"
 #: Country calling codes of one and two digits; all others have three.
 COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
-ANY = "|".join(f"(?:{p})" for p in (EMAIL, NETWORK6, NETWORK, PHONE, NATIONAL, IDENTITY, CARD.replace(r"\1", "[ -]?"), CARD_465, NAME))
+NUMBERS = "|".join(f"(?:{p})" for p in (NETWORK, PHONE, NATIONAL, IDENTITY, CARD.replace(r"\1", "[ -]?"), CARD_465))
+ANY = f"(?:{EMAIL})|(?:{NETWORK6})|{NUMBERS}|(?:{NAME})"
+#: The letters that titles begin with.
+INITIALS = "".join(sorted({title[0] for title in f"{FEMALE}|{MALE}|{NEUTRAL}".split("|")}))
 
 #: Syllables of made-up names, by script.
 SYLLABLES = {
@@ -94,6 +97,21 @@ def _gender(name: Column) -> Column:
     ).otherwise("first")
 
 
+def _has_any(text: Column) -> Column:
+    """Whether ``ANY`` matches somewhere in the text.
+
+    Most places of a text can begin none of the patterns. So each kind is sought on its own, and only
+    where a character stands that it can begin with, or in texts that have the signs it needs.
+    """
+    found = (
+        text.rlike(rf"(?=[\d(+])(?:{NUMBERS})")
+        | (text.contains("@") & text.rlike(EMAIL))
+        | text.rlike(f"(?=[{INITIALS}])(?:{NAME})")
+        | (text.rlike(":[0-9A-Fa-f]{0,4}:") & text.rlike(NETWORK6))
+    )
+    return F.coalesce(found, F.lit(False))
+
+
 def _pattern(text: Column) -> Column:
     """``ANY``, and the full and last names that the text has after a title."""
     people = F.transform(F.regexp_extract_all(text, F.lit(NAME), F.lit(0)), _untitled)
@@ -224,7 +242,7 @@ def _render(mention: Column, names: Column) -> Column:
 def replace_personal_data(docs: DataFrame, secret: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document with its personal data replaced: ``doc_id``, ``text`` and ``n_replaced``, the number of mentions."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    has_any = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
+    has_any = _has_any(F.col("text"))
     found = stage(
         texts.where(has_any)
         .withColumn("pattern", _pattern(F.col("text")))

@@ -59,6 +59,24 @@ def test_numbers_and_addresses_in_other_forms(spark):
     assert rows[99] == plain
 
 
+def test_texts_without_personal_data_are_passed_over_cheaply(spark):
+    # Personal data made up for the test: every kind, also inside a text and next to what only looks like it.
+    found = [
+        "ada@example.org", "x 10.20.30.40.", "::1", "fe80::12ab", "1:2:3:4:5:6:7:8", "a:b:c:d:e:f:a:b", "+49 30 1234 5678", "(212) 555-0142",
+        "call 212-555-0142", "030 1234567", "123-45-6789", "4111 1111 1111 1111", "3782-822463-10005", "Frau Berg", "so Dr. Ada Berg", "Госпожа Иванова",
+    ]
+    passed = ["", "@", "a@b", "12:30:45", "::", "a::b", "1234", "v1.2.3", "(a) 2+2", "Mr", "Drum Solo", "xMr Berg", "plain\nwords", None]
+    texts = spark.createDataFrame([(t, t in found) for t in found + passed + found[:1]], "text string, personal boolean")
+    whole = F.coalesce(F.col("text").rlike(surrogates.ANY), F.lit(False))
+    rows = texts.select("text", "personal", surrogates._has_any(F.col("text")).alias("any"), whole.alias("whole")).collect()
+    assert [r["text"] for r in rows if not r["any"] == r["whole"] == r["personal"]] == []
+    replaced = surrogates.replace_personal_data(texts.withColumn("doc_id", F.lit(None).cast("string")), "key")
+    # The whole pattern is for the few texts that have something to replace.
+    assert surrogates.ANY not in replaced._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r["text"] for r in replaced.where("n_replaced = 0 and text is not null").collect()) == sorted(passed[:-1])
+    assert replaced.where("text is null").count() == 1 and replaced.where("n_replaced > 0").count() == len(found) + 1
+
+
 def test_surrogates_never_collide(spark):
     # Numbers keep their leading digit, so ten surrogates exist for four values, which are no candidates themselves.
     keys = spark.createDataFrame([(f"phone|{a}{b}",) for a in (1, 2, 3) for b in range(4)], "key string")
